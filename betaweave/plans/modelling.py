@@ -8,7 +8,6 @@ and evaluation runs through the same operators as any scores table.
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from betaweave.operators import sampling as smp
 from betaweave.operators.design import design_matrix as build_design
 from betaweave.operators.design import feature_manifest, fit_scaler, scale_features
 from betaweave.plans import study
-from betaweave.session import output_root, run_folder, stable
+from betaweave.session import job_folder, stable
 
 
 class DesignInputs:
@@ -38,12 +37,7 @@ class DesignInputs:
 
 
 def _folder(spark: SparkSession, job: str, out_dir: str | None, local_fallback: bool = False) -> str | None:
-    root = out_dir or output_root(spark)
-    if root:
-        return run_folder(root, job)
-    if local_fallback and spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix=f"betaweave-{job}-")
-    return None
+    return job_folder(spark, job, out_dir, local_fallback)
 
 
 def design_matrix(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -79,3 +79,54 @@ def isoelectric_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stable_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stable(catalog(spark, tables_dir))
+
+
+def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "seq_pairs")
+
+
+def align_global(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Global alignment of every requested pair under the simple and affine schemes."""
+    from betaweave.operators.alignment import align_global as run
+
+    return run(_pairs(spark, tables_dir), catalog(spark, tables_dir))
+
+
+def align_local(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Local alignment score and spans of every requested pair under both schemes."""
+    from betaweave.operators.alignment import align_local as run
+
+    return run(_pairs(spark, tables_dir), catalog(spark, tables_dir))
+
+
+def unknown_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pair requests that name an accession no landed file holds."""
+    from betaweave.operators.alignment import unknown_pairs as run
+
+    return run(_pairs(spark, tables_dir), catalog(spark, tables_dir))
+
+
+def dot_plot_matches(spark: SparkSession, tables_dir: str, window: int = 1,
+                     threshold: float | None = None) -> DataFrame:
+    """Dot-plot cells of every requested pair with both ids known."""
+    from betaweave.operators.dotplot import dot_plot_matches as run
+
+    return run(_pairs(spark, tables_dir), catalog(spark, tables_dir), window, threshold)
+
+
+def sequence_lookup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Resolve every catalog lookup request; writes the misses report when an output folder is set."""
+    import os
+
+    from betaweave.operators.lookup import lookup_misses
+    from betaweave.operators.lookup import sequence_lookup as run
+    from betaweave.session import output_root, run_folder
+
+    requests = read_table(spark, tables_dir, "lookup_requests")
+    answers = run(requests, catalog(spark, tables_dir))
+    root = out_dir or output_root(spark)
+    if root:
+        folder = run_folder(root, "sequence_lookup")
+        answers = stable(answers)
+        lookup_misses(answers, requests).write.parquet(os.path.join(folder, "misses"))
+    return answers

@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 OUTPUT_CONF = "betaweave.output.dir"
@@ -79,3 +80,19 @@ def output_root(spark: SparkSession) -> str | None:
 def run_folder(root: str, job: str) -> str:
     """A fresh folder for one run of a job, so runs never overwrite each other."""
     return os.path.join(root, job, uuid.uuid4().hex[:12])
+
+
+def job_folder(spark: SparkSession, job: str, out_dir: str | None = None, local_fallback: bool = False) -> str | None:
+    """A fresh folder for one run of ``job`` under ``out_dir`` or the configured output folder.
+
+    With neither configured, a job that cannot run without a folder (model files, stream
+    checkpoints) gets a new temporary folder only when the session runs in local mode.
+    """
+    root = out_dir or output_root(spark)
+    if root:
+        return run_folder(root, job)
+    if local_fallback and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        return tempfile.mkdtemp(prefix=f"betaweave-{job}-")
+    return None
