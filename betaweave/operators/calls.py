@@ -16,13 +16,20 @@ from betaweave.functions.labels import beta_problem, valid_beta
 CALL_KEY = ["sentrix", "ilmn_id"]
 
 
-def current_calls(calls: DataFrame) -> DataFrame:
-    """One row per (sentrix, ilmn_id): the latest call, with its beta as delivered (``raw_beta``)."""
-    latest = F.max(F.struct("scanned_at", "sample_title", "beta", "detection_p")).alias("w")
-    return (calls.groupBy(*CALL_KEY).agg(latest)
-            .select("sentrix", "ilmn_id", F.col("w.sample_title").alias("sample_title"),
-                    F.col("w.scanned_at").alias("scanned_at"), F.col("w.beta").alias("raw_beta"),
-                    F.col("w.detection_p").alias("detection_p")))
+def current_calls(calls: DataFrame, with_detection: bool = True) -> DataFrame:
+    """One row per (sentrix, ilmn_id): the latest call, with its beta as delivered (``raw_beta``).
+
+    The winner is the maximum of (scanned_at, ...) per key; rows sharing a key and a scan time
+    are copies, so the maximum is well defined. ``with_detection=False`` leaves the detection
+    p-value out of the shuffled rows when the caller does not need it.
+    """
+    fields = ["scanned_at", "sample_title", "beta"] + (["detection_p"] if with_detection else [])
+    latest = F.max(F.struct(*fields)).alias("w")
+    out = [F.col("w.sample_title").alias("sample_title"), F.col("w.scanned_at").alias("scanned_at"),
+           F.col("w.beta").alias("raw_beta")]
+    if with_detection:
+        out.append(F.col("w.detection_p").alias("detection_p"))
+    return calls.groupBy(*CALL_KEY).agg(latest).select("sentrix", "ilmn_id", *out)
 
 
 def compact_array_calls(calls: DataFrame) -> DataFrame:

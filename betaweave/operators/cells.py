@@ -50,11 +50,11 @@ def _labelled_samples(samples: DataFrame) -> DataFrame:
 
 
 def autosomal_current_calls(calls: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Current calls on autosomal probes, hash-partitioned by ``ilmn_id``."""
+    """Current calls on autosomal probes, hash-partitioned by ``ilmn_id`` (no detection p-value)."""
     ids = broadcast_if_small(autosomal_ids(manifest))
-    kept = calls.select("sample_title", "ilmn_id", "beta", "detection_p", "sentrix", "scanned_at") \
+    kept = calls.select("sample_title", "ilmn_id", "beta", "sentrix", "scanned_at") \
         .join(ids, "ilmn_id", "left_semi")
-    return current_calls(kept.repartition("ilmn_id"))
+    return current_calls(kept.repartition("ilmn_id"), with_detection=False)
 
 
 def labelled_cells(calls: DataFrame, samples: DataFrame, manifest: DataFrame) -> DataFrame:
