@@ -28,6 +28,7 @@ class DesignInputs:
         flagged, stages, cells = study.refine(spark, tables_dir)
         self.spark = spark
         self.cells = cells
+        self.flagged = flagged
         self.manifest = stable(feature_manifest(flagged.filter(F.col("selected"))))
         self.design = stable(build_design(cells, self.manifest))
         self.split = stable(smp.stratified_split(self.design.select("sample_title", "label")))
@@ -301,3 +302,100 @@ def predict_samples(spark: SparkSession, tables_dir: str, out_dir: str | None =
     report = ev.prediction_report(scores)
     metrics = ev.classification_metrics(ev.confusion_matrix(scores)).join(ev.confusion_matrix(scores), "model")
     return report.join(metrics, "model")
+
+
+# ---------------------------------------------------------------------------------------------
+# Tree-importance selection
+
+def _tree_select(spark: SparkSession, design: DataFrame, manifest: DataFrame, n_trees: int, max_depth: int,
+                 seed: int = 42) -> DataFrame:
+    forest = md.fit_forest(design, n_trees=n_trees, max_depth=max_depth, min_instances=1, seed=seed,
+                           bootstrap=False, feature_subset="sqrt")
+    imp = md.tree_importance(spark, forest, manifest, "trees").drop("model")
+    median = imp.agg(F.percentile("importance", 0.5)).first()[0]
+    return imp.withColumn("selected", F.col("importance") >= F.lit(median))
+
+
+def select_by_trees(spark: SparkSession, tables_dir: str, n_trees: int = 400, max_depth: int = 10) -> DataFrame:
+    """Impurity importance of unbootstrapped random trees over the selected-site design; keeps the
+    sites at or above the median importance (``selected``)."""
+    inputs = DesignInputs(spark, tables_dir)
+    return _tree_select(spark, inputs.design, inputs.manifest, n_trees, max_depth)
+
+
+def tree_cascade(spark: SparkSession, tables_dir: str, k: int = 10_000, n_trees: int = 400,
+                 max_depth: int = 10) -> DataFrame:
+    """Non-constant sites (population variance above 0), the best ``k`` by F, then tree importance.
+
+    One row per site reaching the F cut: its F, importance and whether the trees keep it.
+    """
+    from betaweave.operators import selection as sel
+
+    cells = stable(study.labelled_cells(spark, tables_dir))
+    moments = sel.site_moments(cells).filter(F.col("var_pop") > 0)
+    best = stable(sel.top_ranked(sel.with_f_score(moments), sel.by_f_desc(), k).select("ilmn_id", "f_score"))
+    manifest = stable(feature_manifest(best))
+    design = stable(build_design(cells, manifest))
+    picked = _tree_select(spark, design, manifest, n_trees, max_depth)
+    return best.join(picked, "ilmn_id").select("ilmn_id", "f_score", "importance", "selected")
+
+
+# ---------------------------------------------------------------------------------------------
+# Feed-forward network
+
+def _network_inputs(spark: SparkSession, tables_dir: str):
+    """Scaled train / validation / test designs: validation is 20% of the train split, by class."""
+    inputs = DesignInputs(spark, tables_dir)
+    train = inputs.part("train")
+    width = len(inputs.manifest.collect())
+    means, sds = fit_scaler(train, width)
+    scaled = stable(scale_features(inputs.design, means, sds))
+    inner = stable(smp.stratified_split(train.select("sample_title", "label"), 0.2, seed=7))
+
+    def rows(split_df, name):
+        return scaled.join(split_df.filter(F.col("split") == name).select("sample_title"), "sample_title")
+
+    return inputs, rows(inner, "train"), rows(inner, "test"), rows(inputs.split, "test")
+
+
+def fit_mlp(spark: SparkSession, tables_dir: str, epochs: int = 100) -> DataFrame:
+    """Train the 256-128-64 network (dropout 0.3, class-weighted loss) with early stopping on a
+    validation fifth of the train split; returns its scores of the test split."""
+    from betaweave.operators import network as net
+
+    _, fit_rows, val_rows, test_rows = _network_inputs(spark, tables_dir)
+    params, _ = net.fit_network(fit_rows, val_rows, epochs=epochs)
+    return net.scores_of(params, test_rows, "mlp")
+
+
+def training_history(spark: SparkSession, tables_dir: str, epochs: int = 100) -> DataFrame:
+    """Per-epoch rate, training loss and validation AUC of the network, with the restored best epoch."""
+    from betaweave.operators import network as net
+
+    _, fit_rows, val_rows, _ = _network_inputs(spark, tables_dir)
+    _, history = net.fit_network(fit_rows, val_rows, epochs=epochs)
+    return net.history_frame(spark, history)
+
+
+def search_mlp(spark: SparkSession, tables_dir: str, n_trials: int = 50, epochs: int = 30, k: int = 5) -> DataFrame:
+    """Random search of network settings by k-fold mean AUC on the train split, then a refit of the best
+    setting; returns the trials with ``best`` and the refit's test AUC on the best row."""
+    from betaweave.operators import network as net
+
+    inputs = DesignInputs(spark, tables_dir)
+    train = inputs.part("train")
+    width = len(inputs.manifest.collect())
+    means, sds = fit_scaler(train, width)
+    scaled = stable(scale_features(inputs.design, means, sds))
+    scaled_train = scaled.join(inputs.split.filter(F.col("split") == "train").select("sample_title"), "sample_title")
+    folds = smp.stratified_folds(scaled_train.select("sample_title", "label"), k)
+    trials = stable(net.search_network(scaled_train, folds, n_trials, epochs))
+    best_row = trials.orderBy(F.col("cv_auc_mean").desc_nulls_last(), "trial").first()
+    setting = net.sample_settings(n_trials)[best_row["trial"]]
+    params, _ = net.fit_network(scaled_train, None, tuple(setting["hidden"]), setting["dropout"], setting["lr"],
+                                setting["batch"], epochs)
+    test = scaled.join(inputs.split.filter(F.col("split") == "test").select("sample_title"), "sample_title")
+    test_auc = ev.roc_auc(net.scores_of(params, test)).first()["auc"]
+    is_best = F.col("trial") == best_row["trial"]
+    return trials.select("*", is_best.alias("best"),
+                         F.when(is_best, F.lit(test_auc).cast("double")).alias("refit_test_auc"))
