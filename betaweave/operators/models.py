@@ -29,6 +29,18 @@ def _vectors(design: DataFrame) -> DataFrame:
     return design.withColumn("vec", array_to_vector("features")).withColumn("y", F.col("label").cast("double"))
 
 
+# Design cells per training partition: iterative optimisers run one job per iteration, so a
+# design of a few thousand samples trains fastest in one or two partitions.
+CELLS_PER_TRAINING_PARTITION = 5_000_000
+
+
+def training_data(data: DataFrame, n_rows: int, width: int) -> DataFrame:
+    """The training rows in as many partitions as their size needs, cached for the iterations."""
+    parts = max(1, min(data.sparkSession.sparkContext.defaultParallelism,
+                       (n_rows * max(width, 1)) // CELLS_PER_TRAINING_PARTITION + 1))
+    return data.repartition(parts).cache()
+
+
 def dot(features, weights: list[float], intercept: float):
     """w . x + b as a native array expression."""
     w = F.array(*[F.lit(float(v)) for v in weights])
@@ -130,7 +142,8 @@ def _manifest_ids(manifest: DataFrame) -> list[str]:
 def _prepare(train: DataFrame, manifest: DataFrame):
     ids = _manifest_ids(manifest)
     means, sds = fit_scaler(train, len(ids))
-    return ids, means, sds, _vectors(scale_features(train, means, sds))
+    data = _vectors(scale_features(train, means, sds)).select("vec", "y")
+    return ids, means, sds, training_data(data, data.count(), len(ids))
 
 
 def fit_logistic(train: DataFrame, manifest: DataFrame, C: float = 1.0, max_iter: int = 1000) -> LinearClassifier:
@@ -254,20 +267,34 @@ def pca_projection(design: DataFrame, k: int = 2) -> DataFrame:
         "sample_title", "label", *cols, *[F.lit(ratios[j]).alias(f"ratio{j + 1}") for j in range(k)])
 
 
-def kmeans_elbow(design: DataFrame, ks=range(1, 11), n_init: int = 10, seed: int = 42) -> DataFrame:
-    """Lowest within-cluster sum of squares for each k over ``n_init`` seeds (k = 1 is the total scatter)."""
+def kmeans_elbow(design: DataFrame, ks=range(1, 11), n_init: int = 10, seed: int = 42,
+                 concurrent_fits: int = 4) -> DataFrame:
+    """Lowest within-cluster sum of squares for each k over ``n_init`` seeds (k = 1 is the total scatter).
+
+    The (k, seed) fits are independent, so they are submitted from a small thread pool and run as
+    concurrent Spark jobs over the cached design.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = design.sparkSession
     data = _vectors(design.withColumn("features", F.transform("features", lambda x: F.coalesce(x, F.lit(0.0)))))
     data = data.select("vec", "features").cache()
     rows = []
-    for k in ks:
-        if k == 1:
-            scatter = data.select(F.posexplode("features").alias("i", "x")).groupBy("i") \
-                .agg((F.var_pop("x") * F.count("x")).alias("s")).agg(F.sum("s")).first()[0]
-            rows.append((1, float(scatter or 0.0)))
-            continue
-        best = min(KMeans(k=k, seed=seed + i, featuresCol="vec", maxIter=300, tol=1e-6).fit(data).summary.trainingCost
-                   for i in range(n_init))
-        rows.append((k, float(best)))
+    if 1 in ks:
+        scatter = data.select(F.posexplode("features").alias("i", "x")).groupBy("i") \
+            .agg((F.var_pop("x") * F.count("x")).alias("s")).agg(F.sum("s")).first()[0]
+        rows.append((1, float(scatter or 0.0)))
+
+    def cost(task):
+        k, i = task
+        model = KMeans(k=k, seed=seed + i, featuresCol="vec", maxIter=300, tol=1e-6).fit(data)
+        return k, model.summary.trainingCost
+
+    tasks = [(k, i) for k in ks if k > 1 for i in range(n_init)]
+    best: dict[int, float] = {}
+    with ThreadPoolExecutor(max_workers=concurrent_fits) as pool:
+        for k, c in pool.map(cost, tasks):
+            best[k] = min(best.get(k, float("inf")), float(c))
+    rows += sorted(best.items())
     data.unpersist()
     return spark.createDataFrame(rows, "k int, wcss double")

@@ -86,3 +86,72 @@ SELECT chr, count(*)::BIGINT AS n_sites, (row_number() OVER (ORDER BY chr))::INT
 FROM probe_manifest
 WHERE chr IN ('1','2','3','4','5','6','7','8','9','10','11','12','13','14','15','16','17','18','19','20','21','22')
 GROUP BY chr"""
+
+AUTOSOMES_SQL_LIST = "('1','2','3','4','5','6','7','8','9','10','11','12','13','14','15','16','17','18','19','20','21','22')"
+
+INGEST_MERGED_MATRIX_SQL = f"""
+WITH annot AS (
+  SELECT ilmn_id, chr, mapinfo, strand, infinium_design_type, genome_build FROM probe_manifest
+  WHERE chr IN {AUTOSOMES_SQL_LIST}),
+long AS (SELECT * FROM series_matrix UNPIVOT INCLUDE NULLS (beta FOR sample_title IN (COLUMNS(* EXCLUDE (IID)))))
+SELECT a.ilmn_id, a.chr, a.mapinfo, a.strand, a.infinium_design_type, a.genome_build, l.sample_title,
+       CASE WHEN isnan(l.beta) THEN NULL ELSE l.beta END AS beta
+FROM long l JOIN annot a ON a.ilmn_id = l.IID"""
+
+INGEST_SUMMARY_SQL = f"""
+WITH auto AS (SELECT DISTINCT ilmn_id FROM probe_manifest WHERE chr IN {AUTOSOMES_SQL_LIST}),
+merged AS (SELECT m.* FROM series_matrix m JOIN probe_manifest p ON p.ilmn_id = m.IID AND p.chr IN {AUTOSOMES_SQL_LIST}),
+cells AS (SELECT * FROM merged UNPIVOT INCLUDE NULLS (beta FOR sample_title IN (COLUMNS(* EXCLUDE (IID))))),
+figures AS (
+  SELECT (SELECT count(*) FROM probe_manifest) AS manifest_rows,
+         (SELECT count(*) FROM auto) AS autosomal_ids,
+         (SELECT count(*) FROM series_matrix) AS rows_read,
+         (SELECT count(*) FROM series_matrix WHERE IID IN (SELECT ilmn_id FROM auto)) AS rows_kept,
+         (SELECT count(*) FROM merged) AS merged_rows,
+         (SELECT count(*) - 1 FROM information_schema.columns WHERE table_name = 'series_matrix') AS samples,
+         (SELECT count(*) FROM cells WHERE beta IS NULL OR isnan(beta)) AS missing_cells)
+SELECT manifest_rows::BIGINT AS manifest_rows, autosomal_ids::BIGINT AS autosomal_ids, rows_read::BIGINT AS rows_read,
+       rows_kept::BIGINT AS rows_kept, (rows_read - rows_kept)::BIGINT AS rows_removed,
+       merged_rows::BIGINT AS merged_rows, samples::BIGINT AS samples, (merged_rows * samples)::BIGINT AS cells,
+       missing_cells::BIGINT AS missing_cells
+FROM figures"""
+
+MATRIX_HEADER_SQL = """
+SELECT (ordinal_position - 1)::INTEGER AS position, column_name, ordinal_position = 1 AS is_id,
+       ordinal_position > 1 AND column_name IN (SELECT sample_title FROM sample_sheet) AS in_sheet
+FROM information_schema.columns WHERE table_name = 'series_matrix'"""
+
+TRANSPOSE_SAMPLE_MAJOR_SQL = "WITH" + CELLS_CTE + """,
+sites AS (SELECT DISTINCT ilmn_id FROM cells),
+people AS (SELECT sample_title, any_value(label) AS label FROM cells GROUP BY sample_title),
+grid AS (
+  SELECT p.sample_title, p.label, s.ilmn_id, c.beta
+  FROM people p CROSS JOIN sites s
+  LEFT JOIN cells c ON c.sample_title = p.sample_title AND c.ilmn_id = s.ilmn_id)
+SELECT sample_title, label, list(beta ORDER BY ilmn_id) AS betas FROM grid GROUP BY sample_title, label"""
+
+# Seeded order of samples within their class: md5 of "<seed>:<sample_title>", then the title.
+_RANKED_SAMPLES = """
+people AS (SELECT sample_title, any_value(label) AS label FROM cells GROUP BY sample_title),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY label ORDER BY md5('42:' || sample_title), sample_title) - 1 AS r
+  FROM people)"""
+
+STRATIFIED_SPLIT_SQL = "WITH" + CELLS_CTE + "," + _RANKED_SAMPLES + """,
+sizes AS (SELECT label, count(*) AS n_c FROM people GROUP BY label),
+total AS (SELECT sum(n_c) AS n, ceil(0.2 * sum(n_c))::BIGINT AS test FROM sizes),
+base AS (
+  SELECT label, (test * n_c) // n AS q, (test * n_c) % n AS rem, test FROM sizes, total),
+extra AS (
+  SELECT label, q + CASE WHEN row_number() OVER (ORDER BY rem DESC, label) <= test - sum(q) OVER () THEN 1 ELSE 0 END
+         AS quota
+  FROM base)
+SELECT r.sample_title, r.label, CASE WHEN r.r < e.quota THEN 'test' ELSE 'train' END AS split
+FROM ranked r JOIN extra e ON e.label = r.label"""
+
+STRATIFIED_FOLDS_SQL = "WITH" + CELLS_CTE + "," + _RANKED_SAMPLES + """
+SELECT sample_title, label, (r % 5)::INTEGER AS fold FROM ranked"""
+
+SAMPLE_ROWS_SQL = "WITH" + CELLS_CTE + """,
+people AS (SELECT sample_title, any_value(label) AS label FROM cells GROUP BY sample_title)
+SELECT sample_title, label FROM people ORDER BY md5('42:' || sample_title), sample_title LIMIT 10"""

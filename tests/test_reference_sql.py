@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from betaweave.plans import ingest, sequences, study
+from betaweave.plans import ingest, modelling, sequences, study
 from betaweave.plans import sequences_sql as seq_sql
 from betaweave.plans import study_sql
 from tests.compare import compare_with_sql, duckdb_over
@@ -20,6 +20,13 @@ CASES = [
     (study.impute_site_mean, study_sql.IMPUTE_SITE_MEAN_SQL),
     (study.standardize_sites, study_sql.STANDARDIZE_SITES_SQL),
     (ingest.chromosome_counts, study_sql.CHROMOSOME_COUNTS_SQL),
+    (ingest.ingest_merged_matrix, study_sql.INGEST_MERGED_MATRIX_SQL),
+    (ingest.ingest_summary, study_sql.INGEST_SUMMARY_SQL),
+    (ingest.matrix_header, study_sql.MATRIX_HEADER_SQL),
+    (study.transpose_sample_major, study_sql.TRANSPOSE_SAMPLE_MAJOR_SQL),
+    (modelling.stratified_split, study_sql.STRATIFIED_SPLIT_SQL),
+    (modelling.stratified_folds, study_sql.STRATIFIED_FOLDS_SQL),
+    (modelling.sample_rows, study_sql.SAMPLE_ROWS_SQL),
     (sequences.fasta_records, seq_sql.FASTA_INGEST_SQL),
     (sequences.sequence_summary, seq_sql.SEQUENCE_SUMMARY_SQL),
     (sequences.write_fasta, seq_sql.WRITE_FASTA_SQL),
