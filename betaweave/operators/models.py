@@ -189,7 +189,8 @@ def fit_hinge(train: DataFrame, manifest: DataFrame, alpha: float = 1e-4, max_it
     return model
 
 
-def fit_svm(train: DataFrame, manifest: DataFrame, C: float = 1.0) -> tuple[LinearClassifier, tuple[float, float]]:
+def fit_svm(train: DataFrame, manifest: DataFrame, C: float = 1.0, max_iter: int = 100,
+            tol: float = 1e-6) -> tuple[LinearClassifier, tuple[float, float]]:
     """Linear SVM (0.5 |w|^2 + C * sum of hinge losses) with Platt scaling of its margins.
 
     Returns the margin model and (a, b) such that probability = sigmoid(a * margin + b), fitted by
@@ -198,7 +199,7 @@ def fit_svm(train: DataFrame, manifest: DataFrame, C: float = 1.0) -> tuple[Line
     ids, means, sds, data = _prepare(train, manifest)
     n = data.count()
     fitted = LinearSVC(featuresCol="vec", labelCol="y", regParam=1.0 / (C * n), standardization=False,
-                       maxIter=1000, tol=1e-10).fit(data)
+                       maxIter=max_iter, tol=tol).fit(data)
     model = LinearClassifier("svm")
     model.weights, model.intercept = [float(v) for v in fitted.coefficients], float(fitted.intercept)
     model.means, model.sds, model.manifest = means, sds, ids
@@ -268,7 +269,7 @@ def pca_projection(design: DataFrame, k: int = 2) -> DataFrame:
 
 
 def kmeans_elbow(design: DataFrame, ks=range(1, 11), n_init: int = 10, seed: int = 42,
-                 concurrent_fits: int = 4) -> DataFrame:
+                 concurrent_fits: int = 8) -> DataFrame:
     """Lowest within-cluster sum of squares for each k over ``n_init`` seeds (k = 1 is the total scatter).
 
     The (k, seed) fits are independent, so they are submitted from a small thread pool and run as
@@ -278,7 +279,9 @@ def kmeans_elbow(design: DataFrame, ks=range(1, 11), n_init: int = 10, seed: int
 
     spark = design.sparkSession
     data = _vectors(design.withColumn("features", F.transform("features", lambda x: F.coalesce(x, F.lit(0.0)))))
-    data = data.select("vec", "features").cache()
+    data = data.select("vec", "features")
+    width = design.select(F.size("features").alias("w")).first()["w"]
+    data = training_data(data, data.count(), width)
     rows = []
     if 1 in ks:
         scatter = data.select(F.posexplode("features").alias("i", "x")).groupBy("i") \

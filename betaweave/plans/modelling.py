@@ -177,17 +177,28 @@ def _scores_for(name: str, inputs_train: DataFrame, holdout: DataFrame, manifest
 
 
 def cross_validated_scores(train: DataFrame, manifest: DataFrame, names=("logistic", "forest", "svm"), k: int = 5,
-                           seed: int = 42) -> DataFrame:
-    """Held-out scores of every classifier and fold, as one scores table with model ``name#fold``."""
+                           seed: int = 42, concurrent_fits: int = 4) -> DataFrame:
+    """Held-out scores of every classifier and fold, as one scores table with model ``name#fold``.
+
+    The (classifier, fold) fits are independent and are submitted from a small thread pool, so
+    Spark runs them as concurrent jobs over the cached training rows.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    train = stable(train)
     folds = stable(smp.stratified_folds(train.select("sample_title", "label"), k, seed))
-    parts = []
-    for fold in range(k):
+
+    def one(task):
+        fold, name = task
         fit_rows = train.join(folds.filter(F.col("fold") != fold).select("sample_title"), "sample_title")
         held = train.join(folds.filter(F.col("fold") == fold).select("sample_title"), "sample_title")
-        for name in names:
-            scores = _scores_for(name, fit_rows, held, manifest)
-            parts.append(scores.select(F.lit(f"{name}#{fold}").alias("model"), "sample_title", "label",
-                                       "probability", "prediction"))
+        scores = _scores_for(name, fit_rows, held, manifest)
+        # Materialise the held-out scores while the fit's cached inputs are still in use.
+        return stable(scores.select(F.lit(f"{name}#{fold}").alias("model"), "sample_title", "label",
+                                    "probability", "prediction"))
+
+    with ThreadPoolExecutor(max_workers=concurrent_fits) as pool:
+        parts = list(pool.map(one, [(fold, name) for fold in range(k) for name in names]))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -239,13 +250,15 @@ def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     gbt = GBTClassifier(featuresCol="vec", labelCol="y", seed=42, stepSize=0.3, maxIter=100)
     searches.append(("boosted", gbt, ParamGridBuilder().addGrid(gbt.maxDepth, [3, 6]).build(), 10,
                      BinaryClassificationEvaluator(labelCol="y", metricName="areaUnderROC")))
+    n_train = scaled.count()
     for name, est, grid, k, evaluator in searches:
+        k = max(2, min(k, n_train))
         folds = smp.stratified_folds(scaled.select("sample_title", "label"), k).select("sample_title", "fold")
         data = scaled.join(folds, "sample_title").select("vec", "y", "fold")
         if isinstance(evaluator, MulticlassClassificationEvaluator):
             evaluator = evaluator.setPredictionCol("prediction")
         cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
-                            parallelism=4, seed=42)
+                            numFolds=k, parallelism=4, seed=42)
         fitted = cv.fit(data)
         best = max(range(len(grid)), key=lambda i: fitted.avgMetrics[i])
         for i, params in enumerate(grid):
