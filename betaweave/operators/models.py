@@ -177,7 +177,7 @@ def fit_penalized_linear(train: DataFrame, manifest: DataFrame, alpha: float = 1
     return model
 
 
-def fit_hinge(train: DataFrame, manifest: DataFrame, alpha: float = 1e-4, max_iter: int = 1000) -> LinearClassifier:
+def fit_hinge(train: DataFrame, manifest: DataFrame, alpha: float = 1e-4, max_iter: int = 300) -> LinearClassifier:
     """Hinge-loss linear classifier: alpha / 2 * |w|^2 + mean hinge loss; probability = sigmoid(margin)."""
     ids, means, sds, data = _prepare(train, manifest)
     svc = LinearSVC(featuresCol="vec", labelCol="y", regParam=alpha, standardization=False, fitIntercept=True,

@@ -17,6 +17,7 @@ from betaweave.operators import models as md
 from betaweave.operators import sampling as smp
 from betaweave.operators.design import design_matrix as build_design
 from betaweave.operators.design import feature_manifest, fit_scaler, scale_features
+from betaweave.operators.models import training_data
 from betaweave.plans import study
 from betaweave.session import job_folder, stable
 
@@ -222,50 +223,93 @@ def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cv_summary(cross_validated_scores(inputs.part("train"), inputs.manifest))
 
 
-def grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exhaustive search per classifier by cross-validated metric, then refit of the best setting.
+GRIDS = {
+    # classifier: (metric, folds, settings)
+    "logistic": ("accuracy", 5, [{"regParam": r} for r in (0.001, 0.01, 0.1)]),
+    "forest": ("f1", 5, [{"numTrees": t, "maxDepth": d} for t in (50, 100) for d in (5, 10)]),
+    "boosted": ("auc", 5, [{"maxIter": m, "maxDepth": 3, "stepSize": 0.3} for m in (20, 50)]),
+}
 
-    Forest: F1 of class 1 over 10 folds; logistic: accuracy over 5 folds; boosted trees: AUC over
-    10 folds. Features are standardised with the training statistics before the search.
-    """
+
+def _estimator(name: str, setting: dict):
     from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+
+    if name == "logistic":
+        return LogisticRegression(featuresCol="vec", labelCol="y", standardization=False, maxIter=200, **setting)
+    if name == "forest":
+        return RandomForestClassifier(featuresCol="vec", labelCol="y", seed=42, **setting)
+    return GBTClassifier(featuresCol="vec", labelCol="y", seed=42, **setting)
+
+
+def grid_search(spark: SparkSession, tables_dir: str, grids: dict | None = None, concurrent_fits: int = 8) -> DataFrame:
+    """Exhaustive search per classifier by cross-validated metric, then a refit of the best setting.
+
+    Logistic regression is ranked by accuracy, the forest by F1 of class 1 and boosted trees by
+    AUC, each over stratified folds of the train split; every held-out fold is scored and
+    evaluated with this library's evaluators. Features are standardised with the training
+    statistics first. The best row of each classifier also carries the refit model's test AUC.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.ml.functions import array_to_vector, vector_to_array
 
     inputs = DesignInputs(spark, tables_dir)
-    train = inputs.part("train")
+    train, test = inputs.part("train"), inputs.part("test")
     width = len(inputs.manifest.collect())
     means, sds = fit_scaler(train, width)
-    scaled = scale_features(train, means, sds).select(array_to_vector("features").alias("vec"),
-                                                      F.col("label").cast("double").alias("y"), "sample_title", "label")
-    rows = []
-    searches = []
-    lr = LogisticRegression(featuresCol="vec", labelCol="y", standardization=False, maxIter=200)
-    searches.append(("logistic", lr, ParamGridBuilder().addGrid(lr.regParam, [0.001, 0.01, 0.1]).build(), 5,
-                     MulticlassClassificationEvaluator(labelCol="y", metricName="accuracy")))
-    rf = RandomForestClassifier(featuresCol="vec", labelCol="y", seed=42)
-    searches.append(("forest", rf, ParamGridBuilder().addGrid(rf.numTrees, [50, 100]).addGrid(rf.maxDepth, [5, 10]).build(),
-                     10, MulticlassClassificationEvaluator(labelCol="y", metricName="fMeasureByLabel", metricLabel=1.0)))
-    gbt = GBTClassifier(featuresCol="vec", labelCol="y", seed=42, stepSize=0.3, maxIter=100)
-    searches.append(("boosted", gbt, ParamGridBuilder().addGrid(gbt.maxDepth, [3, 6]).build(), 10,
-                     BinaryClassificationEvaluator(labelCol="y", metricName="areaUnderROC")))
+
+    def vectors(df):
+        return scale_features(df, means, sds).select("sample_title", "label", array_to_vector("features").alias("vec"),
+                                                    F.col("label").cast("double").alias("y"))
+
+    scaled = stable(vectors(train))
+    held_test = stable(vectors(test))
     n_train = scaled.count()
-    for name, est, grid, k, evaluator in searches:
+    grids = grids or GRIDS
+
+    def scores(model, rows, tag):
+        return model.transform(rows).select(F.lit(tag).alias("model"), "sample_title", "label",
+                                            vector_to_array("probability")[1].alias("probability"),
+                                            F.col("prediction").cast("int").alias("prediction"))
+
+    tasks = []
+    for name, (metric, k, settings) in grids.items():
         k = max(2, min(k, n_train))
-        folds = smp.stratified_folds(scaled.select("sample_title", "label"), k).select("sample_title", "fold")
-        data = scaled.join(folds, "sample_title").select("vec", "y", "fold")
-        if isinstance(evaluator, MulticlassClassificationEvaluator):
-            evaluator = evaluator.setPredictionCol("prediction")
-        cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
-                            numFolds=k, parallelism=4, seed=42)
-        fitted = cv.fit(data)
-        best = max(range(len(grid)), key=lambda i: fitted.avgMetrics[i])
-        for i, params in enumerate(grid):
-            setting = ", ".join(f"{p.name}={v}" for p, v in sorted(params.items(), key=lambda kv: kv[0].name))
-            rows.append((name, setting, evaluator.getMetricName(), k, float(fitted.avgMetrics[i]), i == best))
+        folds = stable(smp.stratified_folds(scaled.select("sample_title", "label"), k))
+        for i in range(len(settings)):
+            for fold in range(k):
+                tasks.append((name, i, fold, folds))
+
+    def one(task):
+        name, i, fold, folds = task
+        fit_rows = scaled.join(folds.filter(F.col("fold") != fold).select("sample_title"), "sample_title")
+        held = scaled.join(folds.filter(F.col("fold") == fold).select("sample_title"), "sample_title")
+        data = training_data(fit_rows, n_train, width)
+        model = _estimator(name, grids[name][2][i]).fit(data)
+        data.unpersist()
+        return stable(scores(model, held, f"{name}#{i}#{fold}"))
+
+    with ThreadPoolExecutor(max_workers=concurrent_fits) as pool:
+        parts = list(pool.map(one, tasks))
+    allscores = parts[0]
+    for part in parts[1:]:
+        allscores = allscores.unionByName(part)
+    per_fold = (ev.classification_metrics(ev.confusion_matrix(allscores)).join(ev.roc_auc(allscores), "model")
+                .withColumn("classifier", F.split("model", "#")[0])
+                .withColumn("setting", F.split("model", "#")[1].cast("int")))
+    rows = []
+    for name, (metric, k, settings) in grids.items():
+        means_by_setting = {r["setting"]: r["m"] for r in per_fold.filter(F.col("classifier") == name)
+                            .groupBy("setting").agg(F.avg(metric).alias("m")).collect()}
+        best = max(range(len(settings)), key=lambda j: (means_by_setting.get(j) is not None, means_by_setting.get(j) or 0))
+        refit = _estimator(name, settings[best]).fit(training_data(scaled, n_train, width))
+        test_auc = ev.roc_auc(scores(refit, held_test, name)).first()["auc"]
+        for j, setting in enumerate(settings):
+            described = ", ".join(f"{key}={value}" for key, value in sorted(setting.items()))
+            rows.append((name, described, metric, max(2, min(k, n_train)), means_by_setting.get(j), j == best,
+                         test_auc if j == best else None))
     return spark.createDataFrame(rows, "model string, params string, metric string, n_folds int, "
-                                       "mean_metric double, best boolean")
+                                       "mean_metric double, best boolean, refit_test_auc double")
 
 
 def train_evaluate_models(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
