@@ -205,3 +205,17 @@ def test_lookup_kinds(spark):
     assert out[6] == ("term", None, 0)
     assert out[7] == ("accession", "QX2.1", 1)
     assert out[8] == ("term", "QX1.2", 4)
+
+
+def test_checkpointed_traceback_equals_full_pointers(monkeypatch):
+    import betaweave.functions.align_kernel as kernel
+
+    rng = random.Random(21)
+    cases = [("".join(rng.choice("ACGT") for _ in range(rng.randint(1, 80))),
+              "".join(rng.choice("ACGT") for _ in range(rng.randint(1, 80)))) for _ in range(25)]
+    full = [(kernel.global_align(a, b, 2, -1, -0.5, -0.1), kernel.local_align(a, b, 2, -1, -0.5, -0.1))
+            for a, b in cases]
+    monkeypatch.setattr(kernel, "FULL_POINTER_CELLS", 0)
+    blocked = [(kernel.global_align(a, b, 2, -1, -0.5, -0.1), kernel.local_align(a, b, 2, -1, -0.5, -0.1))
+               for a, b in cases]
+    assert blocked == full
