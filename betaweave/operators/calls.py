@@ -73,3 +73,12 @@ def call_quality_summary(calls: DataFrame) -> DataFrame:
         F.count_if(is_current & F.col("beta").isNull()).cast("bigint").alias("n_failed"),
         F.count_if(is_current & beta_problem(F.col("beta")).isNotNull()).cast("bigint").alias("n_invalid"),
     ))
+
+
+def probe_call_rate(current: DataFrame, detection_cutoff: float = 0.01) -> DataFrame:
+    """Per probe: current calls, detected calls (valid beta and detection p below the cut-off) and
+    their share. Probes with a low call rate are the usual candidates for exclusion."""
+    detected = valid_beta(F.col("raw_beta")).isNotNull() & (F.col("detection_p") < detection_cutoff)
+    return (current.groupBy("ilmn_id")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n_calls"), F.count_if(detected).cast("bigint").alias("n_detected"))
+            .select("ilmn_id", "n_calls", "n_detected", (F.col("n_detected") / F.col("n_calls")).alias("call_rate")))

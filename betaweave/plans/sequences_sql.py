@@ -1,5 +1,6 @@
 """DuckDB SQL stating what the sequence queries return, over the tables as views of their own names."""
 
+from betaweave.functions.genetic_code import back_translation_table
 from betaweave.functions.residues import ATOMS, RESIDUE_FORMULAS, STANDARD_RESIDUES
 
 # FASTA records: split each file at lines starting with ">", header line, then the sequence lines.
@@ -109,3 +110,27 @@ counts AS (
          {_COUNT_COLUMNS}
   FROM catalog WHERE is_protein)
 SELECT seq_id, {", ".join(_atom_total(i, a) for i, a in enumerate(ATOMS))} FROM counts"""
+
+_BACK_CODONS = "{" + ", ".join(f"'{r}': '{c}'" for r, c in back_translation_table(1).items()) + "}"
+
+BACK_TRANSLATE_SQL = "WITH" + RECORDS_CTE + f"""
+SELECT seq_id,
+       array_to_string(list_transform(CASE WHEN length(seq) = 0 THEN []::VARCHAR[] ELSE string_split(upper(seq), '') END,
+                                      lambda r: coalesce(MAP {_BACK_CODONS}[r], 'NNN')), '') AS dna
+FROM catalog WHERE is_protein"""
+
+SEQUENCE_LOOKUP_SQL = "WITH" + RECORDS_CTE + r""",
+req AS (
+  SELECT request_id, accession, term, gene, organism,
+         CASE WHEN accession IS NOT NULL THEN 'accession' WHEN term IS NOT NULL THEN 'term' ELSE 'gene' END AS kind
+  FROM lookup_requests),
+hits AS (
+  SELECT r.request_id, c.seq_id FROM req r JOIN catalog c ON
+    (r.kind = 'accession' AND (lower(c.seq_id) = lower(r.accession)
+        OR (strpos(r.accession, '.') = 0 AND lower(regexp_replace(c.seq_id, '\.[^.]*$', '')) = lower(r.accession))))
+    OR (r.kind = 'term' AND strpos(lower(c.description), lower(r.term)) > 0)
+    OR (r.kind = 'gene' AND NOT c.is_protein AND strpos(lower(c.description), '(' || lower(r.gene) || ')') > 0
+        AND strpos(lower(c.description), 'mrna') > 0
+        AND (r.organism IS NULL OR strpos(lower(c.description), lower(r.organism)) > 0)))
+SELECT r.request_id, r.kind, min(h.seq_id) AS seq_id, count(DISTINCT h.seq_id)::BIGINT AS n_matches
+FROM req r LEFT JOIN hits h ON h.request_id = r.request_id GROUP BY r.request_id, r.kind"""

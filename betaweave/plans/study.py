@@ -142,3 +142,8 @@ def standardize_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transpose_sample_major(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells_ops.transpose_sample_major(stable(labelled_cells(spark, tables_dir)))[0]
+
+
+def probe_call_rate(spark: SparkSession, tables_dir: str, detection_cutoff: float = 0.01) -> DataFrame:
+    """Detection call rate of every probe over the current calls of all slots."""
+    return calls_ops.probe_call_rate(calls_ops.current_calls(raw_calls(spark, tables_dir)), detection_cutoff)

@@ -155,3 +155,9 @@ SELECT sample_title, label, (r % 5)::INTEGER AS fold FROM ranked"""
 SAMPLE_ROWS_SQL = "WITH" + CELLS_CTE + """,
 people AS (SELECT sample_title, any_value(label) AS label FROM cells GROUP BY sample_title)
 SELECT sample_title, label FROM people ORDER BY md5('42:' || sample_title), sample_title LIMIT 10"""
+
+PROBE_CALL_RATE_SQL = "WITH" + CURRENT_CTE + f"""
+SELECT ilmn_id, count(*)::BIGINT AS n_calls,
+       count(*) FILTER (WHERE ({VALID_BETA}) IS NOT NULL AND detection_p < 0.01)::BIGINT AS n_detected,
+       count(*) FILTER (WHERE ({VALID_BETA}) IS NOT NULL AND detection_p < 0.01) / count(*) AS call_rate
+FROM current GROUP BY ilmn_id"""

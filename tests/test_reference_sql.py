@@ -27,6 +27,9 @@ CASES = [
     (modelling.stratified_split, study_sql.STRATIFIED_SPLIT_SQL),
     (modelling.stratified_folds, study_sql.STRATIFIED_FOLDS_SQL),
     (modelling.sample_rows, study_sql.SAMPLE_ROWS_SQL),
+    (study.probe_call_rate, study_sql.PROBE_CALL_RATE_SQL),
+    (sequences.back_translate, seq_sql.BACK_TRANSLATE_SQL),
+    (sequences.sequence_lookup, seq_sql.SEQUENCE_LOOKUP_SQL),
     (sequences.fasta_records, seq_sql.FASTA_INGEST_SQL),
     (sequences.sequence_summary, seq_sql.SEQUENCE_SUMMARY_SQL),
     (sequences.write_fasta, seq_sql.WRITE_FASTA_SQL),
