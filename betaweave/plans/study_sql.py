@@ -161,3 +161,40 @@ SELECT ilmn_id, count(*)::BIGINT AS n_calls,
        count(*) FILTER (WHERE ({VALID_BETA}) IS NOT NULL AND detection_p < 0.01)::BIGINT AS n_detected,
        count(*) FILTER (WHERE ({VALID_BETA}) IS NOT NULL AND detection_p < 0.01) / count(*) AS call_rate
 FROM current GROUP BY ilmn_id"""
+
+# Per-site class moments and the one-way ANOVA F (no p-value), then the preselection ranks.
+_F_CTE = """,
+moments AS (
+  SELECT ilmn_id, var_samp(beta) AS var_samp,
+         count(beta) FILTER (WHERE label = 0) AS n0, count(beta) FILTER (WHERE label = 1) AS n1,
+         avg(beta) FILTER (WHERE label = 0) AS m0, avg(beta) FILTER (WHERE label = 1) AS m1,
+         var_pop(beta) FILTER (WHERE label = 0) AS v0, var_pop(beta) FILTER (WHERE label = 1) AS v1
+  FROM cells GROUP BY ilmn_id),
+parts AS (
+  SELECT *, n0 + n1 AS n, (n0 > 0)::INT + (n1 > 0)::INT AS k,
+         (coalesce(m0 * n0, 0) + coalesce(m1 * n1, 0)) / nullif(n0 + n1, 0) AS grand
+  FROM moments),
+sums AS (
+  SELECT *, coalesce(n0 * (m0 - grand) * (m0 - grand), 0) + coalesce(n1 * (m1 - grand) * (m1 - grand), 0) AS ssb,
+         coalesce(v0 * n0, 0) + coalesce(v1 * n1, 0) AS ssw
+  FROM parts),
+scored AS (
+  SELECT ilmn_id, var_samp,
+         CASE WHEN k < 2 OR n - k < 1 OR (ssb = 0 AND ssw = 0) THEN NULL
+              WHEN ssw = 0 THEN 'Infinity'::DOUBLE
+              ELSE (ssb / (k - 1)) / (ssw / (n - k)) END AS f_score
+  FROM sums),
+preselected AS (
+  SELECT ilmn_id, row_number() OVER (ORDER BY f_score DESC NULLS LAST, ilmn_id) AS rank
+  FROM scored WHERE var_samp > 0.01
+  ORDER BY f_score DESC NULLS LAST, ilmn_id LIMIT 5000)"""
+
+CORRELATED_PAIRS_SQL = "WITH" + CELLS_CTE + _F_CTE + """,
+pairs AS (
+  SELECT pa.ilmn_id AS site_i, pb.ilmn_id AS site_j, corr(a.beta, b.beta) AS r,
+         count(*) AS n, var_samp(a.beta) AS va, var_samp(b.beta) AS vb
+  FROM preselected pa JOIN preselected pb ON pa.rank < pb.rank
+  JOIN cells a ON a.ilmn_id = pa.ilmn_id AND a.beta IS NOT NULL
+  JOIN cells b ON b.ilmn_id = pb.ilmn_id AND b.beta IS NOT NULL AND b.sample_title = a.sample_title
+  GROUP BY pa.ilmn_id, pb.ilmn_id)
+SELECT site_i, site_j, abs(r) AS abs_r FROM pairs WHERE n >= 2 AND va > 0 AND vb > 0 AND abs(r) > 0.95"""

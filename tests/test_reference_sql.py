@@ -28,6 +28,7 @@ CASES = [
     (modelling.stratified_folds, study_sql.STRATIFIED_FOLDS_SQL),
     (modelling.sample_rows, study_sql.SAMPLE_ROWS_SQL),
     (study.probe_call_rate, study_sql.PROBE_CALL_RATE_SQL),
+    (study.correlated_pairs, study_sql.CORRELATED_PAIRS_SQL),
     (sequences.back_translate, seq_sql.BACK_TRANSLATE_SQL),
     (sequences.sequence_lookup, seq_sql.SEQUENCE_LOOKUP_SQL),
     (sequences.fasta_records, seq_sql.FASTA_INGEST_SQL),
