@@ -219,3 +219,41 @@ def test_checkpointed_traceback_equals_full_pointers(monkeypatch):
     blocked = [(kernel.global_align(a, b, 2, -1, -0.5, -0.1), kernel.local_align(a, b, 2, -1, -0.5, -0.1))
                for a, b in cases]
     assert blocked == full
+
+
+def _gotoh_brute(a, b, match, mismatch, open_, extend, local):
+    """Cell-by-cell affine-gap recurrences, the textbook form the vectorised kernel must equal."""
+    neg = -1e18
+    n, m = len(a), len(b)
+    h = [[neg] * (m + 1) for _ in range(n + 1)]
+    e = [[neg] * (m + 1) for _ in range(n + 1)]
+    f = [[neg] * (m + 1) for _ in range(n + 1)]
+    h[0][0] = 0
+    for j in range(1, m + 1):
+        e[0][j] = open_ + (j - 1) * extend
+        h[0][j] = 0 if local else e[0][j]
+    for i in range(1, n + 1):
+        f[i][0] = open_ + (i - 1) * extend
+        h[i][0] = 0 if local else f[i][0]
+        for j in range(1, m + 1):
+            e[i][j] = max(h[i][j - 1] + open_, e[i][j - 1] + extend)
+            f[i][j] = max(h[i - 1][j] + open_, f[i - 1][j] + extend)
+            h[i][j] = max(h[i - 1][j - 1] + (match if a[i - 1] == b[j - 1] else mismatch), e[i][j], f[i][j])
+            if local:
+                h[i][j] = max(h[i][j], 0)
+    return max(max(r) for r in h) if local else h[n][m]
+
+
+@pytest.mark.parametrize("scheme", [(1, 0, 0, 0), (2, -1, -0.5, -0.1), (1.5, -0.7, -2.25, -0.3)])
+def test_alignment_kernels_equal_brute_force(scheme):
+    rng = random.Random(7)
+    for _ in range(120):
+        a = "".join(rng.choice("ACGT") for _ in range(rng.randint(0, 18)))
+        b = "".join(rng.choice("ACGt") for _ in range(rng.randint(0, 18)))
+        score, xa, xb = global_align(a, b, *scheme)
+        assert score == pytest.approx(_gotoh_brute(a, b, *scheme, False))
+        assert alignment_score(xa, xb, *scheme) == pytest.approx(score)
+        lscore, ba, ea, bb, eb = local_align(a, b, *scheme)
+        assert lscore == pytest.approx(_gotoh_brute(a, b, *scheme, True))
+        if lscore > 0:
+            assert global_align(a[ba:ea], b[bb:eb], *scheme)[0] == pytest.approx(lscore)
