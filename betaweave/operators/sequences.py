@@ -91,10 +91,21 @@ def encode_sequences(catalog: DataFrame) -> DataFrame:
 
 def translate_sequences(catalog: DataFrame, table: int = 1) -> DataFrame:
     """Protein of each nucleotide sequence: triplets from position 0, stops as ``*``, ambiguity resolved."""
-    code = string_map(translation_table(table))
+    full = translation_table(table)
+    code = string_map(full)
+    # Plain codons (the bulk of any sequence) index a 64-entry array in O(1); only triplets with
+    # an ambiguity letter fall back to the full IUPAC map, whose lookup is a scan of its keys.
+    plain = F.array(*[F.lit(full[x + y + z]) for x in "TCAG" for y in "TCAG" for z in "TCAG"])
+
+    def residue(w):
+        p = [F.instr(F.lit("TCAG"), F.substring(w, k, 1)) for k in (1, 2, 3)]
+        index = (p[0] - 1) * 16 + (p[1] - 1) * 4 + p[2]
+        return F.when((p[0] > 0) & (p[1] > 0) & (p[2] > 0), F.element_at(plain, index)) \
+            .otherwise(F.coalesce(F.try_element_at(code, w), F.lit("X")))
+
     chars = letters(F.replace(F.upper(F.col("seq")), F.lit("U"), F.lit("T")))
     seqs = nucleotides(catalog).select("seq_id", chars.alias("c"))
-    residues = F.transform(words(F.col("c"), 3, 3), lambda w: F.coalesce(F.try_element_at(code, w), F.lit("X")))
+    residues = F.transform(words(F.col("c"), 3, 3), residue)
     return seqs.select("seq_id", F.array_join(residues, "").alias("protein"))
 
 
