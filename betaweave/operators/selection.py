@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from betaweave.functions.distributions import f_pvalue
 from betaweave.operators.stats import _anova_columns
+from betaweave.session import work_partitions
 
 def _null_double() -> Column:
     return F.lit(None).cast("double")
@@ -190,7 +191,9 @@ def correlated_pairs(cells: DataFrame, ranked: DataFrame, n_samples: int, thresh
               .withColumn("lo", F.least("block", "other"))
               .withColumn("hi", F.greatest("block", "other"))
               .drop("other"))
-    return tagged.groupBy("lo", "hi").applyInPandas(_pair_kernel(threshold), _PAIR_SCHEMA)
+    parts = work_partitions(cells.sparkSession, n_blocks * (n_blocks + 1) // 2)
+    return (tagged.repartition(parts, "lo", "hi")
+            .groupBy("lo", "hi").applyInPandas(_pair_kernel(threshold), _PAIR_SCHEMA))
 
 
 def prune_correlated(ranked: DataFrame, pairs: DataFrame) -> DataFrame:

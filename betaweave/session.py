@@ -66,6 +66,22 @@ def stable(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def work_partitions(spark: SparkSession, items: int | None = None) -> int:
+    """Partitions for work that is heavy per group but small in bytes.
+
+    Adaptive execution sizes shuffle partitions by bytes, so small inputs with heavy per-group
+    work (cell products, correlation blocks, model trials) would be packed into a few tasks. An
+    explicit count (the session's shuffle width, at least four per core, at most ``items`` when
+    the number of groups is known) keeps that work spread; adaptive execution keeps explicit
+    counts as they are.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    parts = max(configured, spark.sparkContext.defaultParallelism * 4)
+    if items is not None:
+        parts = min(parts, max(1, items))
+    return parts
+
+
 def output_root(spark: SparkSession) -> str | None:
     """Folder jobs write their tables to: ``betaweave.output.dir``, else under the checkpoint folder."""
     configured = spark.conf.get(OUTPUT_CONF, None)
