@@ -34,16 +34,32 @@ def letter_count(seq: Column, letter: str) -> Column:
     return F.length(seq) - F.length(F.replace(seq, F.lit(letter), F.lit("")))
 
 
+# Unit separator: joins literal keys and values into one string each, so a map of thousands of
+# entries costs two literals to build (one call into the JVM each) instead of one per entry. The
+# split of a literal is folded to a constant map when the query is optimised.
+_SEP = "\u001f"
+
+
+def _joined(items: list[str]) -> Column:
+    if any(_SEP in item for item in items):
+        raise ValueError("map entries may not contain the unit separator")
+    return F.split(F.lit(_SEP.join(items)), _SEP)
+
+
 def string_map(mapping: dict[str, str]) -> Column:
     """A map literal from a Python dict of strings."""
+    if not mapping:
+        return F.create_map().cast("map<string,string>")
     keys = list(mapping)
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(mapping[k]) for k in keys]))
+    return F.map_from_arrays(_joined(keys), _joined([mapping[k] for k in keys]))
 
 
 def double_map(mapping: dict[str, float]) -> Column:
+    """A map literal from a Python dict of numbers (values exact: shortest round-trip text)."""
+    if not mapping:
+        return F.create_map().cast("map<string,double>")
     keys = list(mapping)
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                             F.array(*[F.lit(float(mapping[k])) for k in keys]))
+    return F.map_from_arrays(_joined(keys), _joined([repr(float(mapping[k])) for k in keys]).cast("array<double>"))
 
 
 def words(chars: Column, width: int, step: int, offset: int = 0) -> Column:
