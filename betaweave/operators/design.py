@@ -27,7 +27,9 @@ def feature_manifest(selected: DataFrame) -> DataFrame:
 def site_means(cells: DataFrame, manifest_rows: list) -> np.ndarray:
     """Mean non-null beta of each manifest site over the given cells (NaN when it has none)."""
     ids = [r["ilmn_id"] for r in manifest_rows]
-    means = {r["ilmn_id"]: r["m"] for r in cells.filter(F.col("ilmn_id").isin(ids)).groupBy("ilmn_id")
+    # The manifest is the final selection (a model's features), so broadcasting it is bounded.
+    wanted = F.broadcast(cells.sparkSession.createDataFrame([(i,) for i in ids], "ilmn_id string"))
+    means = {r["ilmn_id"]: r["m"] for r in cells.join(wanted, "ilmn_id", "left_semi").groupBy("ilmn_id")
              .agg(F.avg("beta").alias("m")).collect()}
     return np.array([np.nan if means.get(i) is None else means[i] for i in ids], dtype=float)
 
