@@ -244,8 +244,14 @@ def _gotoh_brute(a, b, match, mismatch, open_, extend, local):
     return max(max(r) for r in h) if local else h[n][m]
 
 
+@pytest.mark.parametrize("pointer_cells", [None, 0])
 @pytest.mark.parametrize("scheme", [(1, 0, 0, 0), (2, -1, -0.5, -0.1), (1.5, -0.7, -2.25, -0.3)])
-def test_alignment_kernels_equal_brute_force(scheme):
+def test_alignment_kernels_equal_brute_force(scheme, pointer_cells, monkeypatch):
+    import betaweave.functions.align_kernel as kernel
+
+    if pointer_cells is not None:
+        # No pointer budget: global alignments use row checkpoints, local ones carry start cells.
+        monkeypatch.setattr(kernel, "FULL_POINTER_CELLS", pointer_cells)
     rng = random.Random(7)
     for _ in range(120):
         a = "".join(rng.choice("ACGT") for _ in range(rng.randint(0, 18)))
