@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from betaweave.llm import exact_dedup, language_id, mixing, near_duplicates, pieces, quality, token_files, url_reputation
+from betaweave.llm import (
+    exact_dedup,
+    language_id,
+    mixing,
+    near_duplicates,
+    pieces,
+    quality,
+    repeated_passages,
+    token_files,
+    url_reputation,
+)
 from betaweave.llm.url_reputation import Rule
 from betaweave.sources.tables import read_any
 
@@ -99,3 +109,11 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents share nine tenths of their three-word shingles, directly or over others."""
     return near_duplicates.near_duplicates(read_any(spark, tables_dir, "documents"), near_duplicates.Similarity(words=3, percent=90))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats earlier ones, and a digest of what remains."""
+    cut = repeated_passages.remove_repeats(read_any(spark, tables_dir, "documents"))
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

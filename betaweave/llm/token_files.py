@@ -38,17 +38,17 @@ SIZES = 1 + (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)
 
 def pack(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct ids by rank, control bytes and data bytes of an array of token ids."""
-    distinct, place, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-    order = np.lexsort((distinct, -counts))
-    rank = np.empty(len(order), np.uint32)
-    rank[order] = np.arange(len(order))
-    ranks = rank[place]
-    sizes = 1 + (ranks >= 1 << 8) + (ranks >= 1 << 16) + (ranks >= 1 << 24)
+    counts = np.bincount(tokens)
+    by_rank = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    rank = np.zeros(len(counts), np.uint32)
+    rank[by_rank] = np.arange(len(by_rank))
+    ranks = rank[tokens]
+    sizes = (ranks >= 1 << 8).astype(np.uint8) + (ranks >= 1 << 16) + (ranks >= 1 << 24) + np.uint8(1)
     codes = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
     codes[: len(ranks)] = sizes - 1
     control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
     four = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)
-    return distinct[order].astype("<u4"), control, four[np.arange(4) < sizes[:, None]]
+    return by_rank.astype("<u4"), control, four[np.arange(4) < sizes[:, None]]
 
 
 def unpack(by_rank: np.ndarray, control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
@@ -106,15 +106,11 @@ class ByteTokenizer:
         self.encode = WordTable(self._CUT.split, self._encode_words).encode
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        joined, ends, size = [], [], 0
-        for word in words:
-            if not joined or size > 20_000 or word[:1] != " " or word[1:2].isspace() or joined[-1][-1][-1:].isspace():
-                joined.append([])
-                size = 0
-            joined[-1].append(word)
-            ends.append(len(word.encode()))
-            size += len(word)
-        found = self._tokenizer.encode_batch_fast(["".join(x) for x in joined], add_special_tokens=False)
+        alone = [i for i, w in enumerate(words) if w[:1] != " " or w[1:2].isspace() or w[-1].isspace()]
+        cuts = sorted({*range(0, len(words), 2000), *alone, *(i + 1 for i in alone), len(words)})
+        ends = np.fromiter(map(len, map(str.encode, words)), np.int64, len(words))
+        joined = ["".join(words[a:b]) for a, b in zip(cuts, cuts[1:])]
+        found = self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)
         ids = np.concatenate([np.array(x.ids, np.int32) for x in found])
         last = np.searchsorted(np.cumsum(self._bytes[ids]), np.cumsum(ends), side="right")
         return ids, np.diff(last, prepend=0)
