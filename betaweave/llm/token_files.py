@@ -55,8 +55,8 @@ def unpack(by_rank: np.ndarray, control: np.ndarray, data: np.ndarray, count: in
     """The token ids that ``pack`` was given."""
     sizes = SIZES[control].reshape(-1)[:count]
     starts = np.cumsum(sizes) - sizes
-    ranks = np.zeros(count, np.uint32)
-    for k in range(4):
+    ranks = data[starts].astype(np.uint32)
+    for k in range(1, int(sizes.max(initial=0))):
         has = np.flatnonzero(sizes > k)
         ranks[has] |= data[starts[has] + k].astype(np.uint32) << np.uint32(8 * k)
     return by_rank[ranks]
@@ -91,7 +91,10 @@ class ByteTokenizer:
     again by the number of bytes each token stands for.
     """
 
-    _CUT = re.compile(r"(?<=\S)(?= \S)")
+    _CUT = re.compile(r"(?<=\S) (?=\S)")
+    _TWO_SPACES = re.compile(r"\s\s")
+    # Marks the first word of a text, which has no space before it; never part of a text.
+    _FIRST = "\ud800"
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -103,10 +106,17 @@ class ByteTokenizer:
         self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
             self._bytes[i] = len(token)
-        self.encode = WordTable(self._CUT.split, self._encode_words).encode
+        self.encode = WordTable(self._cut, self._encode_words).encode
+
+    def _cut(self, text: str) -> list[str]:
+        plain = not (self._TWO_SPACES.search(text) or text[:1] == " " or text[-1:] == " ")
+        words = text.split(" ") if plain else self._CUT.split(text)
+        words[0] = self._FIRST + words[0]
+        return words
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        alone = [i for i, w in enumerate(words) if w[:1] != " " or w[1:2].isspace() or w[-1].isspace()]
+        alone = [i for i, w in enumerate(words) if w[0] == self._FIRST or w[-1].isspace()]
+        words = [w[1:] if w[0] == self._FIRST else " " + w for w in words]
         cuts = sorted({*range(0, len(words), 2000), *alone, *(i + 1 for i in alone), len(words)})
         ends = np.fromiter(map(len, map(str.encode, words)), np.int64, len(words))
         joined = ["".join(words[a:b]) for a, b in zip(cuts, cuts[1:])]
