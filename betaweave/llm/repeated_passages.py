@@ -15,6 +15,7 @@ Equal texts are set apart first: all but the first one go as a whole.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from betaweave.llm.shared import whole_text, written
-from betaweave.llm.suffixes import common_prefixes, suffix_order, words_at
+from betaweave.llm.suffixes import common_prefixes, suffix_order, words
 from betaweave.operators.joins import broadcast_if_small
 
 _WINDOW = 20
@@ -48,9 +49,9 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     found, reach = [], length - _WINDOW + 1
     for start in range(0, max(0, len(data) - length + 1), _CHUNK):
         part = data[start : start + _CHUNK + length - 1]
-        at = np.arange(len(part) - _WINDOW + 1)
-        hashes = _hash([words_at(part, at, k).astype(np.uint64) for k in (0, 8, _WINDOW - 8)])
-        least = (hashes & ~np.uint64((1 << 21) - 1)) | at.astype(np.uint64)
+        count, word = len(part) - _WINDOW + 1, words(part)
+        hashes = _hash([word[k : k + count] for k in (0, 8, _WINDOW - 8)])
+        least = (hashes & ~np.uint64((1 << 21) - 1)) | np.arange(count, dtype=np.uint64)
         width = 1
         while width < reach:
             step = min(width, reach - width)
@@ -81,12 +82,12 @@ def _listed(docs: DataFrame, length: int, with_place: bool) -> DataFrame:
         if with_place:
             return places
         start, end = surroundings(places, len(data), length)
-        words = [(end - start).astype(np.uint64)]
+        word, parts = words(data), [(end - start).astype(np.uint64)]
         for k in range(0, 2 * length - _WINDOW, 8):
             bits = np.clip((end - start - k) * 8, 0, 64).astype(np.uint64)
-            word = words_at(data, start, k).astype(np.uint64) >> np.minimum(np.uint64(64) - bits, np.uint64(63))
-            words.append(np.where(bits > 0, word, np.uint64(0)))
-        return _hash(words).view(np.int64)
+            part = word[np.minimum(start + k, len(data))] >> np.minimum(np.uint64(64) - bits, np.uint64(63))
+            parts.append(np.where(bits > 0, part, np.uint64(0)))
+        return _hash(parts).view(np.int64)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -121,29 +122,60 @@ def shared_strings(texts: list[bytes], docs: np.ndarray, length: int) -> tuple[n
     return owner[later], later - starts[owner[later]]
 
 
+def _with_partner(rows: list[tuple], length: int) -> list[int]:
+    """Rows whose surroundings can share a string with another row's of the same anchor.
+
+    A string reaches beyond its anchor by at least half of the remaining bytes, on one side or the other,
+    so the rows must agree there.
+    """
+    half = (length - _WINDOW) // 2
+    left = [(key, around[at - half : at]) if at >= half else None for key, _, _, at, around in rows]
+    right = [(key, around[at + _WINDOW : at + _WINDOW + half]) if len(around) >= at + _WINDOW + half else None for key, _, _, at, around in rows]
+    lefts, rights = Counter(left), Counter(right)
+    return [i for i, (x, y) in enumerate(zip(left, right)) if (x and lefts[x] > 1) or (y and rights[y] > 1)]
+
+
+def covered_spans(rows: list[tuple], length: int) -> tuple[list[int], list[int], list[int]]:
+    """Documents, starts and ends of what earlier documents have, given all surroundings of some anchors.
+
+    Rows are ``anchor, document, start, place of the anchor within, surroundings``. Where surroundings are
+    equal, the first document stands for the others, which lose them as a whole.
+    """
+    first: dict[tuple, int] = {}
+    for key, doc, _, _, around in rows:
+        first[key, around] = min(doc, first.get((key, around), doc))
+    found = [(doc, start, start + len(around)) for key, doc, start, _, around in rows if doc > first[key, around]]
+    rows = [row for row in rows if row[1] == first[row[0], row[4]]]
+    rows = [rows[i] for i in _with_partner(rows, length)]
+    if rows:
+        which, at = shared_strings([row[4] for row in rows], np.array([row[1] for row in rows]), length)
+        order = np.lexsort((at, which))
+        which, at = which[order], at[order]
+        new = np.flatnonzero(np.append(True, (which[1:] != which[:-1]) | (at[1:] > at[:-1] + length))[: len(at)])
+        last = np.append(new[1:], len(at)) - 1
+        found += [(rows[i][1], rows[i][2] + a, rows[i][2] + b + length) for i, a, b in zip(which[new].tolist(), at[new].tolist(), at[last].tolist())]
+    docs, starts, ends = zip(*found) if found else ((), (), ())
+    return docs, starts, ends
+
+
 def _compare(rows: DataFrame, length: int) -> DataFrame:
-    """Starts of shared strings in the surroundings of anchors."""
+    """Spans that earlier documents have, from the surroundings of anchors."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-
-        def shared() -> pa.RecordBatch:
-            _, docs, starts, texts = zip(*held)
-            which, at = shared_strings(list(texts), np.array(docs), length)
-            return pa.RecordBatch.from_arrays([pa.array(np.array(docs)[which]), pa.array(np.array(starts)[which] + at)], ["doc", "start"])
-
+        spans = lambda: pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in covered_spans(held, length)], ["doc", "start", "end"])
         for batch in batches:
             for row in zip(*(column.to_pylist() for column in batch.columns)):
                 if size > _SORTED_BYTES and row[0] != held[-1][0]:
-                    yield shared()
+                    yield spans()
                     held, size = [], 0
                 held.append(row)
-                size += len(row[3])
+                size += len(row[4])
         if held:
-            yield shared()
+            yield spans()
 
-    ordered = rows.select("anchor", "doc", "start", "around").repartition("anchor").sortWithinPartitions("anchor")
-    return ordered.mapInArrow(compare, "doc long, start long")
+    ordered = rows.repartition("anchor").sortWithinPartitions("anchor")
+    return ordered.mapInArrow(compare, "doc long, start long, end long")
 
 
 def _around(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
@@ -156,11 +188,11 @@ def _around(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
                 start, end = surroundings(at, len(data), length)
                 around = [data[a:b] for a, b in zip(start.tolist(), end.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys, pa.int64()), pa.array([doc] * len(keys), pa.int64()), pa.array(start), pa.array(around, pa.binary())],
-                    ["anchor", "doc", "start", "around"])
+                    [pa.array(keys, pa.int64()), pa.array([doc] * len(keys), pa.int64()), pa.array(start), pa.array(at - start), pa.array(around, pa.binary())],
+                    ["anchor", "doc", "start", "at", "around"])
 
     by_doc = places.groupBy("doc").agg(F.collect_list(F.struct("anchor", "place")).alias("places"))
-    return docs.join(by_doc, "doc").select("doc", "text", "places").mapInArrow(cut, "anchor long, doc long, start long, around binary")
+    return docs.join(by_doc, "doc").select("doc", "text", "places").mapInArrow(cut, "anchor long, doc long, start long, at long, around binary")
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -191,11 +223,11 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     places = written(
         _listed(distinct, length, with_place=True).join(shared, "anchor").filter("mixed OR doc > first")
         .select("anchor", "doc", F.col("detail").alias("place"), "mixed"), "anchor-places")
-    starts = written(_compare(_around(distinct, places.filter("mixed"), length), length), "shared-strings")
+    compared = _compare(_around(distinct, places.filter("mixed"), length), length)
 
     alike = places.filter("NOT mixed").select("doc", (F.col("place") - (length - _WINDOW)).alias("start"), (F.col("place") + length).alias("end"))
     whole = copies.select(F.col("copy").alias("doc"), F.lit(0).cast("long").alias("start"), F.lit(_LAST_ID).alias("end"))
-    spans = alike.union(starts.select("doc", "start", F.col("start") + length)).union(whole)
+    spans = alike.union(written(compared, "shared-strings")).union(whole)
     spans = spans.groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

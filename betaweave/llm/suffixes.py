@@ -5,10 +5,10 @@ from __future__ import annotations
 import numpy as np
 
 
-def words_at(data: np.ndarray, starts: np.ndarray, place: int) -> np.ndarray:
-    """The eight bytes from ``starts + place`` on, as numbers that sort like the bytes; zeros behind the end."""
-    padded = np.concatenate([data, np.zeros(place + 8, np.uint8)])
-    return np.lib.stride_tricks.as_strided(padded[place:].view(np.uint8), (len(data), 8), (1, 1))[starts].view(">u8")[:, 0]
+def words(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, as numbers that sort like the bytes; zeros behind the end."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data) + 1, ">u8", padded, strides=(1,)).astype(np.uint64)
 
 
 def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
@@ -26,7 +26,8 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     smaller = np.append(data, 0)[turn + 1] > data[turn]
     smaller[turn == n - 1] = False
     direct = np.flatnonzero(smaller)
-    direct = direct[np.lexsort([words_at(data, direct, k) for k in reversed(range(0, depth, 8))])]
+    word = words(data)
+    direct = direct[np.lexsort([word[np.minimum(direct + k, n)] for k in reversed(range(0, depth, 8))])]
     direct_ends = np.searchsorted(data[direct], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
     waiting[data[-1]].append(np.array([n - 1]))
