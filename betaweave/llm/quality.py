@@ -143,7 +143,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit: Fit = Fit()) -> Quality
     wanted = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.avg("quality").alias("label"))
     wanted = wanted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit.documents)
     sample = written(docs.select("doc_id", "text").join(F.broadcast(wanted), "doc_id"), "quality-sample")
-    sample = sample.repartition(_FIT_TASKS, "doc_id")
+    sample = sample.coalesce(_FIT_TASKS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = context_vectors((text for batch in batches for text in batch.column("text").to_pylist()), fit)
