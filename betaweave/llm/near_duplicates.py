@@ -36,6 +36,8 @@ _UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93], np.uint64)
 # Documents that one comparison block takes from each side.
 _BLOCK = 500
+# The lists are joined in so many passes, each over its share of the keys; shuffle files take that much less disk.
+_PASSES = 4
 
 
 @dataclass(frozen=True)
@@ -195,9 +197,13 @@ def _candidates(sets: DataFrame, copies: DataFrame, similarity: Similarity) -> D
     light = F.when((F.col("n_shingles") <= start) & F.lit(start > similarity.light_sizes.start), F.col("subsets")).otherwise(empty)
     heavy = F.when(F.col("n_shingles") >= start, F.col("parts")).otherwise(empty)
     listed = sets.join(broadcast_if_small(copies), "doc_id", "left_anti").select("doc_id", F.explode(F.concat(light, heavy)).alias("key"))
-    heads = listed.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).filter("head < last")
-    return listed.join(written(heads.select("key", "head"), "list-heads"), "key").filter("head < doc_id").select(
-        F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
+    found = []
+    for part in range(_PASSES):
+        some = listed.filter(F.pmod("key", F.lit(_PASSES)) == part)
+        heads = some.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).filter("head < last")
+        links = some.join(written(heads.select("key", "head"), "list-heads"), "key").filter("head < doc_id")
+        found.append(written(links.select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct(), "candidate-links"))
+    return functools.reduce(DataFrame.union, found)
 
 
 def _similar(docs: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
