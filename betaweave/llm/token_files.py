@@ -31,6 +31,8 @@ from betaweave.llm.shared import shared_folder, whole_text, written
 from betaweave.llm.word_tables import WordTable, slices
 
 MAGIC = b"TOKB"
+# Characters of text that a block holds, about.
+_BLOCK_CHARS = 4_000_000
 _HEADER = struct.Struct("<4sQQQQ")
 # Row b: how many data bytes each of the four ranks under control byte b takes.
 SIZES = 1 + (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)
@@ -147,7 +149,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str | None =
         part, path, out, total = TaskContext.get().partitionId(), None, None, [0, 0]
         for batch in batches:
             texts, ids, start = batch.column("text").to_pylist(), batch.column("doc_id").to_pylist(), 0
-            for texts in slices(texts):
+            for texts in slices(texts, _BLOCK_CHARS):
                 if out is None:
                     path = f"{folder}/part-{part:05d}-{uuid.uuid4().hex}.tok"
                     system, name = fs.FileSystem.from_uri(path)

@@ -12,9 +12,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 
 # Distinct words a worker remembers before it starts afresh; bounds its memory, not its results.
-MOST_WORDS = 500_000
+MOST_WORDS = 150_000
 # Characters handled at once.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 
 
 class _Numbered(dict):
@@ -71,13 +71,13 @@ class WordTable:
         return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
 
-def slices(texts: list[str]) -> Iterator[list[str]]:
-    """Cut a list of texts into parts of about ``SLICE_CHARS`` characters; texts stay whole."""
+def slices(texts: list[str], most: int = SLICE_CHARS) -> Iterator[list[str]]:
+    """Cut a list of texts into parts of about ``most`` characters; texts stay whole."""
     part, chars = [], 0
     for text in texts:
         part.append(text)
         chars += len(text)
-        if chars >= SLICE_CHARS:
+        if chars >= most:
             yield part
             part, chars = [], 0
     if part:
