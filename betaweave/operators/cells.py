@@ -89,11 +89,17 @@ def impute_site_mean(cells: DataFrame) -> DataFrame:
 
 
 def standardize_sites(imputed: DataFrame) -> DataFrame:
-    """z-score per site with its mean and population sd (a zero sd counts as 1)."""
+    """z-score per site with its mean and population sd.
+
+    A site whose measured betas are all equal has z = 0, filled cells included: their mean may differ
+    from the betas in the last bit.
+    """
     site = Window.partitionBy("ilmn_id")
     sd = F.stddev_pop("beta").over(site)
-    sd = F.when(sd == 0, F.lit(1.0)).otherwise(sd)
-    return imputed.select("sample_title", "ilmn_id", ((F.col("beta") - F.avg("beta").over(site)) / sd).alias("z"))
+    measured = F.when(~F.col("imputed"), F.col("beta"))
+    constant = F.min(measured).over(site) == F.max(measured).over(site)
+    z = F.try_divide(F.col("beta") - F.avg("beta").over(site), sd)
+    return imputed.select("sample_title", "ilmn_id", F.when(constant & F.col("beta").isNotNull(), F.lit(0.0)).otherwise(z).alias("z"))
 
 
 def site_order(cells: DataFrame) -> DataFrame:
@@ -118,7 +124,7 @@ def _densify(width: int, fill: np.ndarray | None):
     def per_sample(pdf: pd.DataFrame) -> pd.DataFrame:
         dense = np.full(width, np.nan) if fill is None else fill.copy()
         present = pdf["value"].notna().to_numpy()
-        idx = pdf["idx"].to_numpy()[present]
+        idx = pdf["idx"].to_numpy()[present].astype(int)
         dense[idx] = pdf["value"].to_numpy()[present]
         values = [None if np.isnan(v) else float(v) for v in dense]
         return pd.DataFrame({"sample_title": [pdf["sample_title"].iloc[0]],

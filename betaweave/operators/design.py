@@ -37,6 +37,8 @@ def site_means(cells: DataFrame, manifest_rows: list) -> np.ndarray:
 def design_matrix(cells: DataFrame, manifest: DataFrame) -> DataFrame:
     """(sample_title, label, features, n_filled): one row per sample, features in manifest order.
 
+    Samples without a cell at any of the manifest's sites have a row too.
+
     A missing or absent cell takes its site's mean over all the samples of ``cells``; a site
     with no value at all stays null. ``n_filled`` counts the features that were filled.
     """
@@ -45,6 +47,8 @@ def design_matrix(cells: DataFrame, manifest: DataFrame) -> DataFrame:
     fill = site_means(cells, rows)
     long = (cells.join(F.broadcast(manifest), "ilmn_id")
             .select("sample_title", "label", F.col("feature_idx").alias("idx"), F.col("beta").alias("value")))
+    samples = cells.select("sample_title", "label", F.lit(None).cast("int").alias("idx"), F.lit(None).cast("double").alias("value"))
+    long = long.union(samples.distinct())
     return dense_rows(long, width, fill).select("sample_title", "label", F.col("values").alias("features"),
                                                "n_filled")
 

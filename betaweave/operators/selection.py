@@ -26,7 +26,8 @@ def _null_double() -> Column:
 def site_moments(cells: DataFrame) -> DataFrame:
     """One aggregate per site with overall and per-class moments (input of every filter and test)."""
     aggs = [F.count("beta").cast("bigint").alias("n"), F.avg("beta").alias("mean"),
-            F.var_samp("beta").alias("var_samp"), F.var_pop("beta").alias("var_pop")]
+            F.var_samp("beta").alias("var_samp"), F.var_pop("beta").alias("var_pop"),
+            (F.min("beta") == F.max("beta")).alias("constant")]
     for label in (0, 1):
         value = F.when(F.col("label") == label, F.col("beta"))
         aggs += [F.count(value).cast("bigint").alias(f"n{label}"), F.avg(value).alias(f"mean{label}"),
@@ -36,7 +37,7 @@ def site_moments(cells: DataFrame) -> DataFrame:
 
 def with_f_score(moments: DataFrame) -> DataFrame:
     f_score, k, n = _anova_columns(F.col("n0"), F.col("n1"), F.col("mean0"), F.col("mean1"),
-                                   F.col("var0"), F.col("var1"))
+                                   F.col("var0"), F.col("var1"), F.col("constant"))
     return moments.withColumn("f_score", f_score).withColumn("_d1", k - 1).withColumn("_d2", n - k)
 
 

@@ -29,8 +29,11 @@ def site_variance(cells: DataFrame) -> DataFrame:
 
 
 def class_moments(cells: DataFrame) -> DataFrame:
-    """Per site and class (label 0 and 1): count, mean and population variance of non-null betas."""
-    aggs = []
+    """Per site and class (label 0 and 1): count, mean and population variance of non-null betas.
+
+    ``constant`` says whether all betas of the site are equal, which rounded means can't tell.
+    """
+    aggs = [(F.min("beta") == F.max("beta")).alias("constant")]
     for label in (0, 1):
         value = F.when(F.col("label") == label, F.col("beta"))
         aggs += [F.count(value).cast("bigint").alias(f"n{label}"), F.avg(value).alias(f"mean{label}"),
@@ -38,14 +41,14 @@ def class_moments(cells: DataFrame) -> DataFrame:
     return cells.groupBy("ilmn_id").agg(*aggs)
 
 
-def _anova_columns(n0: Column, n1: Column, m0: Column, m1: Column, v0: Column, v1: Column):
+def _anova_columns(n0: Column, n1: Column, m0: Column, m1: Column, v0: Column, v1: Column, constant: Column):
     n = n0 + n1
     k = (n0 > 0).cast("int") + (n1 > 0).cast("int")
     grand = F.try_divide(F.coalesce(m0 * n0, F.lit(0.0)) + F.coalesce(m1 * n1, F.lit(0.0)), n)
     ssb = (F.coalesce(n0 * (m0 - grand) * (m0 - grand), F.lit(0.0))
            + F.coalesce(n1 * (m1 - grand) * (m1 - grand), F.lit(0.0)))
     ssw = F.coalesce(v0 * n0, F.lit(0.0)) + F.coalesce(v1 * n1, F.lit(0.0))
-    undefined = (k < 2) | ((n - k) < 1) | ((ssb == 0) & (ssw == 0))
+    undefined = (k < 2) | ((n - k) < 1) | F.coalesce(constant, F.lit(True))
     f_score = (F.when(undefined, _null_double())
                .when(ssw == 0, F.lit(float("inf")))
                .otherwise(F.try_divide(F.try_divide(ssb, k - 1), F.try_divide(ssw, n - k))))
@@ -54,7 +57,7 @@ def _anova_columns(n0: Column, n1: Column, m0: Column, m1: Column, v0: Column, v
 
 def anova_from_moments(moments: DataFrame) -> DataFrame:
     n0, n1 = F.col("n0"), F.col("n1")
-    f_score, k, n = _anova_columns(n0, n1, F.col("mean0"), F.col("mean1"), F.col("var0"), F.col("var1"))
+    f_score, k, n = _anova_columns(n0, n1, F.col("mean0"), F.col("mean1"), F.col("var0"), F.col("var1"), F.col("constant"))
     scored = moments.select("ilmn_id", "n0", "n1", f_score.alias("f_score"), (k - 1).alias("_d1"),
                             (n - k).alias("_d2"))
     return scored.select("ilmn_id", "n0", "n1", "f_score",
