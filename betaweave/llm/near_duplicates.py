@@ -35,7 +35,7 @@ _WORDS = re.compile(WORD)
 _UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93], np.uint64)
 # Documents that one comparison block takes from each side.
-_BLOCK = 500
+_BLOCK = 1000
 # The lists are joined in so many passes, each over its share of the keys; shuffle files take that much less disk.
 _PASSES = 4
 
@@ -206,21 +206,29 @@ def _candidates(sets: DataFrame, copies: DataFrame, similarity: Similarity) -> D
     return functools.reduce(DataFrame.union, found)
 
 
-def _similar(docs: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the documents of each group in pairs of blocks; returns links that connect what is similar."""
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
+def _similar(docs: DataFrame, groups: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare the documents of each group in pairs of blocks; returns links that connect what is similar.
+
+    Similar sets lie in the same tier of sizes or in neighbouring ones, so each tier is compared with
+    itself and with the one below.
+    """
+    tier = F.floor(F.log("n_shingles") / (math.log(100 / similarity.percent) + 1e-9)).cast("int")
+    tiered = groups.join(sizes, groups["node"] == sizes["doc_id"]).select("node", "component", tier.alias("of"))
+    tiered = tiered.withColumn("tier", F.explode(F.array("of", F.col("of") + 1)))
+    blocks = tiered.groupBy("component", "tier").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"), F.max("of").alias("top"))
+    blocks = blocks.filter("top = tier").drop("top")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j")))
-    members = written(groups.join(blocks, "component").select("node", "component", "blocks", own.alias("own")), "blocks")
+    members = written(tiered.join(blocks, ["component", "tier"]).select("node", "component", "tier", "blocks", own.alias("own")).distinct(), "blocks")
     texts = docs.select("doc_id", "text").join(broadcast_if_small(members), F.col("doc_id") == F.col("node"))
-    texts = texts.select("component", "doc_id", "text", F.inline(pairs))
+    texts = texts.select("component", "tier", "doc_id", "text", F.inline(pairs))
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_pylist()
         links = link_tree([shingle_set(text.as_py(), similarity.words) for text in table["text"]], similarity.percent)
         return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()), "b": pa.array([ids[j] for _, j in links], pa.int64())})
 
-    return texts.groupBy("component", "i", "j").applyInArrow(compare, "a long, b long")
+    return texts.groupBy("component", "tier", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -238,7 +246,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     sizes = written(sizes.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "first-equals")
     copies = sizes.filter("doc_id <> first").select("doc_id", "first")
     groups = written(connected(_candidates(sets, copies.select("doc_id"), similarity)), "candidate-groups")
-    links = _similar(docs, groups, similarity).union(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
+    links = _similar(docs, groups, sizes.select("doc_id", "n_shingles").filter("n_shingles > 0"), similarity).union(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
     components = written(connected(links), "components")
     return sizes.join(components, sizes["first"] == components["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
