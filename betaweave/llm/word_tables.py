@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 
 # Distinct words a worker remembers before it starts afresh; bounds its memory, not its results.
-MOST_WORDS = 150_000
+MOST_WORDS = 400_000
 # Characters handled at once.
 SLICE_CHARS = 1_000_000
 
