@@ -12,7 +12,7 @@ from betaweave.operators import proteins as prot_ops
 from betaweave.operators import sequences as seq_ops
 from betaweave.session import stable
 from betaweave.sources.fasta import parse_fasta, sequence_catalog
-from betaweave.sources.tables import read_table
+from betaweave.sources.tables import read_any, read_table
 
 
 def fasta_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,6 +77,11 @@ def isoelectric_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prot_ops.isoelectric_points(catalog(spark, tables_dir))
 
 
+def instability_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unstable each protein is likely to be, by the weights of its neighbouring residues."""
+    return prot_ops.instability_index(catalog(spark, tables_dir), read_any(spark, tables_dir, "dipeptide_weights"))
+
+
 def stable_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stable(catalog(spark, tables_dir))
 
