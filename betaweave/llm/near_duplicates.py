@@ -4,8 +4,10 @@ A size-aware join finds the documents that can be similar:
 
 * Light sets are so small that two similar ones differ in one shingle at most, so the smaller one is
   among the larger one's subsets of one shingle less. Each light set lists itself and those subsets.
-* Heavy sets are cut into parts by the shingles' hashes, one part more than two similar sets can differ
-  in shingles. They then agree on a whole part, and meet in the inverted list of that part.
+* Heavy sets are cut into parts by the shingles' hashes, some parts more than two similar sets can differ
+  in shingles. They then agree on several whole parts. Each set may leave out as many of its most common
+  parts as there are spare ones: two similar sets still meet in the inverted list of a part, and passages that
+  many documents quote bring nobody together.
 
 The boundary between the two is where they list the fewest entries, given the sizes in the corpus.
 Each list links its members to its smallest one. Documents linked that way are compared shingle by
@@ -24,7 +26,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from betaweave.llm.components import connected
@@ -34,6 +36,8 @@ from betaweave.operators.joins import broadcast_if_small
 _WORDS = re.compile(WORD)
 _UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93], np.uint64)
+# Parts that heavy sets are cut into beyond those needed, as a share of the needed ones.
+_SPARE = 0.3
 # Documents that one comparison block takes from each side.
 _BLOCK = 1000
 # The lists are joined in so many passes, each over its share of the keys; shuffle files take that much less disk.
@@ -88,39 +92,41 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
 
 
 @functools.lru_cache(maxsize=100_000)
-def _classes(size: int, similarity: Similarity) -> tuple[tuple[int, int], ...]:
-    """Where a set of this size meets others: the class of the smaller sets, and into how many parts it cuts.
+def _classes(size: int, similarity: Similarity) -> tuple[int, tuple[tuple[int, int, int], ...]]:
+    """Where a set of this size meets others: its class number, and its own class and the one below.
 
-    A class holds sizes whose largest is similar to its smallest. A set meets its own class and the one below.
+    A class holds sizes whose largest is similar to its smallest. It is given as its smallest size, the parts
+    that each set must be listed under, and all parts that sets are cut into.
     """
-    low, below = 1, 0
+    low, below, index = 1, 0, 0
     while size > low * 100 // similarity.percent:
-        low, below = low * 100 // similarity.percent + 1, low
+        low, below, index = low * 100 // similarity.percent + 1, low, index + 1
     found = []
-    for start in filter(None, (below, low)):
-        last = start * 100 // similarity.percent
-        parts = similarity.most_apart(last) + 1
-        empty = parts * math.exp(-start / parts)
-        found.append((start, parts + math.ceil(empty + 2 * math.sqrt(empty))))
-    return tuple(found)
+    for start in filter(None, (low, below)):
+        needed = similarity.most_apart(start * 100 // similarity.percent) + 1
+        found.append((start, needed, needed + math.ceil(_SPARE * needed)))
+    return index, tuple(found)
 
 
-def part_keys(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """A key for each part of a heavy set, in each class it meets.
+def part_keys(shingles: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, list[int]]:
+    """A key for each part of a heavy set in each class it meets, and how many keys it can do without.
 
-    Parts without shingles would bring unrelated sets together. There are spare parts for them, so they
-    are listed only by the rare set that has more empty parts than spare ones.
+    A key's last bit tells even from odd classes, and the second result has a number for each of the two. Parts
+    without shingles count as the most common ones, so they are left out first.
     """
-    keys = []
-    for start, parts in _classes(len(shingles), similarity):
-        spare = parts - 1 - similarity.most_apart(start * 100 // similarity.percent)
+    keys, spare = [], [0, 0]
+    index, classes = _classes(len(shingles), similarity)
+    for odd, (start, needed, parts) in zip((index % 2, 1 - index % 2), classes):
         at = (shingles % np.uint64(parts)).astype(np.int64)
-        sums, filled = np.zeros(parts, np.uint64), np.zeros(parts, bool)
+        sums, listed = np.zeros(parts, np.uint64), np.zeros(parts, bool)
         np.add.at(sums, at, _mix(shingles))
-        filled[at] = True
+        listed[at] = True
+        empty = np.flatnonzero(~listed)
+        listed[empty[parts - needed :]] = True
         key = _mix(sums * _ODD[0] + np.arange(parts, dtype=np.uint64) * _ODD[1] + np.uint64(start))
-        keys.append(key if (~filled).sum() > spare else key[filled])
-    return np.concatenate(keys)
+        keys.append((key[listed] & ~np.uint64(1)) | np.uint64(odd))
+        spare[odd] = int(listed.sum()) - needed
+    return np.concatenate(keys), spare
 
 
 def subset_keys(shingles: np.ndarray) -> np.ndarray:
@@ -166,18 +172,19 @@ def _sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
             for text in batch.column("text").to_pylist():
                 shingles = shingle_set(text, similarity.words)
                 n = len(shingles)
+                parts, spare = part_keys(shingles, similarity) if n >= light.start else ([], [0, 0])
                 rows.append((
                     n, xxhash.xxh3_128_digest(shingles.tobytes()),
                     subset_keys(shingles).view(np.int64) if light.start <= n <= light.stop else [],
-                    part_keys(shingles, similarity).view(np.int64) if n >= light.start else []))
-            columns = list(zip(*rows)) or [[]] * 4
+                    np.asarray(parts, np.uint64).view(np.int64), spare))
+            columns = list(zip(*rows)) or [[]] * 5
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary()),
-                 pa.array(columns[2], longs), pa.array(columns[3], longs)],
-                ["doc_id", "n_shingles", "set_hash", "subsets", "parts"])
+                 pa.array(columns[2], longs), pa.array(columns[3], longs), pa.array(columns[4], pa.list_(pa.int32()))],
+                ["doc_id", "n_shingles", "set_hash", "subsets", "parts", "spare"])
 
-    schema = "doc_id long, n_shingles long, set_hash binary, subsets array<long>, parts array<long>"
+    schema = "doc_id long, n_shingles long, set_hash binary, subsets array<long>, parts array<long>, spare array<int>"
     return docs.select("doc_id", "text").mapInArrow(keys, schema)
 
 
@@ -190,20 +197,30 @@ def cheapest_boundary(sets: DataFrame, similarity: Similarity) -> int:
     return min(range(light.start, light.stop + 1), key=cost)
 
 
-def _candidates(sets: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links from each list's smallest document to its others; every similar pair is connected by them."""
+def _lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The lists with more than one member: ``key, doc_id``, each document in those it can't do without."""
     start = cheapest_boundary(sets, similarity)
-    empty = F.array().cast("array<long>")
-    light = F.when((F.col("n_shingles") <= start) & F.lit(start > similarity.light_sizes.start), F.col("subsets")).otherwise(empty)
-    heavy = F.when(F.col("n_shingles") >= start, F.col("parts")).otherwise(empty)
-    listed = sets.join(broadcast_if_small(copies), "doc_id", "left_anti").select("doc_id", F.explode(F.concat(light, heavy)).alias("key"))
-    found = []
+    light = sets.filter((F.col("n_shingles") <= start) & F.lit(start > similarity.light_sizes.start))
+    heavy = sets.filter(F.col("n_shingles") >= start).select("doc_id", "spare", F.explode("parts").alias("key"))
+    odd = F.col("key").bitwiseAND(F.lit(1)).cast("int")
+    listed = light.select("doc_id", F.explode("subsets").alias("key"), F.lit(0).alias("spare")).union(
+        heavy.select("doc_id", "key", F.get("spare", odd)))
+    shared = []
     for part in range(_PASSES):
-        some = listed.filter(F.pmod("key", F.lit(_PASSES)) == part)
-        heads = some.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).filter("head < last")
-        links = some.join(written(heads.select("key", "head"), "list-heads"), "key").filter("head < doc_id")
-        found.append(written(links.select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct(), "candidate-links"))
-    return functools.reduce(DataFrame.union, found)
+        some = listed.filter(F.pmod(F.shiftright("key", 1), F.lit(_PASSES)) == part)
+        sizes = written(some.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1"), "list-sizes")
+        shared.append(written(some.join(sizes, "key"), "shared-lists"))
+    commonest = Window.partitionBy("doc_id", odd).orderBy(F.desc("members"), F.desc("key"))
+    ranked = functools.reduce(DataFrame.union, shared).withColumn("rank", F.row_number().over(commonest))
+    return written(ranked.filter("rank > spare").select("key", "doc_id"), "lists")
+
+
+def _candidates(sets: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links from each list's smallest document to its others; every similar pair is connected by them."""
+    lists = _lists(sets.filter("doc_id IS NOT NULL").join(broadcast_if_small(copies), "doc_id", "left_anti"), similarity)
+    heads = lists.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).filter("head < last")
+    links = lists.join(written(heads.select("key", "head"), "list-heads"), "key").filter("head < doc_id")
+    return links.select(F.col("head").alias("a"), F.col("doc_id").alias("b"))
 
 
 def _similar(docs: DataFrame, groups: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
