@@ -76,7 +76,7 @@ def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document in SentencePiece ids, decode them again and give digests of both."""
     model = tokenizer_file(PIECE_MODEL)
     docs = read_any(spark, tables_dir, "documents").select("doc_id", "text")
-    read = pieces.decode_pieces(pieces.encode_pieces(docs, model).drop("text"), model)
+    read = pieces.decode_pieces(pieces.encode_pieces(docs, model, keep_text=False), model)
     return read.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from betaweave.llm.components import connected
-from betaweave.llm.shared import WORD, written
+from betaweave.llm.shared import WORD, small_batches, written
 from betaweave.operators.joins import broadcast_if_small
 
 _WORDS = re.compile(WORD)
@@ -69,7 +69,7 @@ def _mix(values: np.ndarray) -> np.ndarray:
 
 class _WordHashes(dict):
     def __missing__(self, word: str) -> int:
-        if len(self) > 300_000:
+        if len(self) > 150_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -167,7 +167,7 @@ def _sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         light = similarity.light_sizes
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for text in batch.column("text").to_pylist():
                 shingles = shingle_set(text, similarity.words)
@@ -177,7 +177,7 @@ def _sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
                     n, xxhash.xxh3_128_digest(shingles.tobytes()),
                     subset_keys(shingles).view(np.int64) if light.start <= n <= light.stop else [],
                     np.asarray(parts, np.uint64).view(np.int64), spare))
-            columns = list(zip(*rows)) or [[]] * 5
+            columns = list(zip(*rows))
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary()),

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
+from betaweave.llm.shared import small_batches
 from betaweave.llm.word_tables import WordTable, spread
 
 BLANK = "▁"
@@ -154,22 +155,25 @@ def _model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, text: str = "text", ids: str = "ids", keep_text: bool = True) -> DataFrame:
     """Add the ids of each whole text, with an end id behind them, as an array column.
 
     Null counts as the empty text, whose only id is the end id. ``model_path`` must be readable on
-    every executor. A column that already has the name ``ids`` is replaced.
+    every executor. A column that already has the name ``ids`` is replaced. Without ``keep_text`` the
+    ids take the place of the text.
     """
     kept = docs.drop(ids)
+    places = [i for i, name in enumerate(kept.columns) if keep_text or name != text]
+    fields, names = [kept.schema.fields[i] for i in places], [*(kept.columns[i] for i in places), ids]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, text):
             flat, lengths = _model(model_path).encode([x or "" for x in batch.column(text).to_pylist()])
             ends = np.append(0, np.cumsum(lengths)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.ListArray.from_arrays(ends, flat)], [*batch.schema.names, ids])
+                [*(batch.column(i) for i in places), pa.ListArray.from_arrays(ends, flat)], names)
 
-    return kept.mapInArrow(encode, T.StructType([*kept.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
+    return kept.mapInArrow(encode, T.StructType([*fields, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from betaweave.llm.shared import written
+from betaweave.llm.shared import small_batches, written
 
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 # Tasks that read the sample; each sends one table of word vectors to the driver.
@@ -90,9 +90,9 @@ class QualityModel:
         return 1 / (1 + np.exp(-_logits((pooled - self.mean) / self.deviation, self.layers)[1] / self.temperature))
 
 
-def pool(texts: list[str | None], vectors: np.ndarray) -> np.ndarray:
+def pool(texts: list[str | None], vectors: np.ndarray, slots: _Slots) -> np.ndarray:
     """Each text's mean word vector; a text without tokens has the zero vector."""
-    slots, pooled = _Slots(len(vectors)), np.zeros((len(texts), vectors.shape[1]), np.float32)
+    pooled = np.zeros((len(texts), vectors.shape[1]), np.float32)
     for i, text in enumerate(texts):
         if len(tokens := slots.of(text)):
             pooled[i] = np.bincount(tokens, minlength=len(vectors)).astype(np.float32) @ vectors / len(tokens)
@@ -154,8 +154,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit: Fit = Fit()) -> Quality
     vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pooled = pool(batch.column("text").to_pylist(), vectors)
+        slots = _Slots(fit.slots)
+        for batch in small_batches(batches):
+            pooled = pool(batch.column("text").to_pylist(), vectors, slots)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("label"), pa.array(pooled.tolist(), pa.list_(pa.float32()))],
                 ["doc_id", "label", "pooled"])
@@ -180,8 +181,9 @@ def score_quality(docs: DataFrame, model: QualityModel, score: str = "score") ->
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = shared.value.score(pool(batch.column("text").to_pylist(), shared.value.vectors))
+        slots = _Slots(len(shared.value.vectors))
+        for batch in small_batches(batches):
+            scores = shared.value.score(pool(batch.column("text").to_pylist(), shared.value.vectors, slots))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores.astype(float))], [*batch.schema.names, score])
 
     return kept.mapInArrow(predict, T.StructType([*kept.schema.fields, T.StructField(score, T.DoubleType())]))

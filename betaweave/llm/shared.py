@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +30,15 @@ def without_spaces(text: Column) -> Column:
     return text
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Cut record batches where ``most`` more bytes of text are reached, which bounds a worker's memory; rows stay whole."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
+        starts = np.flatnonzero(np.diff(ends // most, prepend=-1))
+        for start, end in zip(starts, np.append(starts[1:], len(ends))):
+            yield batch.slice(start, end - start)
+
+
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new folder that every executor can reach, under ``spark.checkpoint.dir``.
 

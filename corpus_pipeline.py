@@ -32,7 +32,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn texts into token ids, in the order of the mix."""
-    return pieces.encode_pieces(docs, jobs.tokenizer_file(jobs.PIECE_MODEL)).select("doc_id", "lang", "source", "ids")
+    docs = docs.select("doc_id", "lang", "source", "text")
+    return pieces.encode_pieces(docs, jobs.tokenizer_file(jobs.PIECE_MODEL), keep_text=False)
 
 
 STAGES = [
