@@ -1,4 +1,4 @@
-"""Upper-tail probabilities of the F and Student t distributions.
+"""Upper-tail probabilities of the F, Student t and hypergeometric distributions.
 
 Spark SQL has no incomplete beta function, so the tail probabilities are computed in a
 vectorised pandas UDF that runs after aggregation, on one row per site. The kernel is the
@@ -119,6 +119,19 @@ def t_two_sided(t, df) -> np.ndarray:
     return out
 
 
+def hypergeometric_tail(found, drawn, marked: int, total: int) -> np.ndarray:
+    """P(X >= found) for the marked items among ``drawn`` of ``total`` items, ``marked`` of which are marked."""
+    # Logs of factorials, in extended precision: their differences are small against them.
+    log_factorial = np.concatenate([[0], np.cumsum(np.log(np.arange(1, total + 1, dtype=np.longdouble)))])
+    choose = lambda n, k: log_factorial[n] - log_factorial[k] - log_factorial[n - k]
+    out = np.ones(len(found))
+    for i, (x, n) in enumerate(zip(found, drawn)):
+        if x > max(0, n - (total - marked)):
+            hits = np.arange(x, min(n, marked) + 1)
+            out[i] = min(1.0, np.exp(choose(marked, hits) + choose(total - marked, n - hits) - choose(total, n)).sum())
+    return out
+
+
 def _as_nullable(values: np.ndarray) -> pd.Series:
     series = pd.Series(values, dtype="float64")
     return series.where(~np.isnan(values), None)

@@ -82,3 +82,25 @@ def probe_call_rate(current: DataFrame, detection_cutoff: float = 0.01) -> DataF
     return (current.groupBy("ilmn_id")
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_calls"), F.count_if(detected).cast("bigint").alias("n_detected"))
             .select("ilmn_id", "n_calls", "n_detected", (F.col("n_detected") / F.col("n_calls")).alias("call_rate")))
+
+
+def replicate_concordance(calls: DataFrame) -> DataFrame:
+    """How each slot of a repeatedly measured sample agrees with the mean of the sample's other slots.
+
+    Calls cross one shuffle, keyed by probe; the current-call aggregate and the window over a sample's slots run
+    inside its partitions. The others' mean is the sample's sum without the slot's own beta, rounded to 12 digits
+    so that equal betas give equal means.
+    """
+    current = current_calls(calls.select("sentrix", "ilmn_id", "sample_title", "scanned_at", "beta").repartition("ilmn_id"), with_detection=False)
+    cells = current.select("sample_title", "sentrix", "ilmn_id", valid_beta(F.col("raw_beta")).alias("beta"))
+    slots = Window.partitionBy("ilmn_id", "sample_title")
+    others = F.when(F.col("beta").isNotNull(), F.round(
+        F.try_divide(F.sum("beta").over(slots) - F.col("beta"), F.count("beta").over(slots) - 1), 12))
+    paired = cells.withColumn("others", others).withColumn("own", F.when(F.col("others").isNotNull(), F.col("beta")))
+    constant = (F.min("own") == F.max("own")) | (F.min("others") == F.max("others"))
+    found = paired.groupBy("sample_title", "sentrix").agg(
+        F.count("own").alias("n_sites"), F.when(~constant, F.corr("own", "others")).alias("pearson_r"),
+        F.avg(F.col("own") - F.col("others")).alias("mean_shift"))
+    # One row per slot from here on.
+    repeated = found.withColumn("slots", F.count("*").over(Window.partitionBy("sample_title"))).filter("slots > 1")
+    return repeated.drop("slots")

@@ -7,7 +7,7 @@ pre-aggregated inside each task (one sequence lives in one task) before a small
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from betaweave.functions.genetic_code import back_translation_table, translation_table
@@ -89,8 +89,13 @@ def encode_sequences(catalog: DataFrame) -> DataFrame:
     return out.select("seq_id", "codes", decoded.alias("decoded"))
 
 
-def translate_sequences(catalog: DataFrame, table: int = 1) -> DataFrame:
-    """Protein of each nucleotide sequence: triplets from position 0, stops as ``*``, ambiguity resolved."""
+def dna(seq: Column) -> Column:
+    """Upper-case letters with U read as T."""
+    return F.replace(F.upper(seq), F.lit("U"), F.lit("T"))
+
+
+def translation(seq: Column, table: int = 1) -> Column:
+    """Protein of upper-case DNA: triplets from position 0, stops as ``*``, ambiguity resolved."""
     full = translation_table(table)
     code = string_map(full)
     # Plain codons (the bulk of any sequence) index a 64-entry array in O(1); only triplets with
@@ -103,10 +108,60 @@ def translate_sequences(catalog: DataFrame, table: int = 1) -> DataFrame:
         return F.when((p[0] > 0) & (p[1] > 0) & (p[2] > 0), F.element_at(plain, index)) \
             .otherwise(F.coalesce(F.try_element_at(code, w), F.lit("X")))
 
-    chars = letters(F.replace(F.upper(F.col("seq")), F.lit("U"), F.lit("T")))
-    seqs = nucleotides(catalog).select("seq_id", chars.alias("c"))
-    residues = F.transform(words(F.col("c"), 3, 3), residue)
-    return seqs.select("seq_id", F.array_join(residues, "").alias("protein"))
+    return F.array_join(F.transform(words(seq, 3, 3), residue), "")
+
+
+def translate_sequences(catalog: DataFrame, table: int = 1) -> DataFrame:
+    """Protein of each nucleotide sequence."""
+    seqs = nucleotides(catalog).select("seq_id", letters(dna(F.col("seq"))).alias("c"))
+    return seqs.select("seq_id", translation(F.col("c"), table).alias("protein"))
+
+
+# Codons that end a reading frame, those with an ambiguous last or middle letter included.
+STOP_CODONS = ["TAA", "TAG", "TGA", "TAR", "TRA"]
+
+
+def _frames(chars: Column, strand: str) -> Column:
+    """The longest complete reading frame of each of a strand's three frames, as sortable structs."""
+
+    def step(state, codon):
+        """Keep the first ATG since the last stop, and the longest stretch from such an ATG to its stop."""
+        start, stop = codon["at"], codon["stop"]
+        length = F.when(stop & (state["open"] >= 0), start + 3 - state["open"]).otherwise(0)
+        better = length > state["length"]
+        return F.struct(
+            F.when(stop, -1).when(state["open"] < 0, start).otherwise(state["open"]).alias("open"),
+            F.when(better, length).otherwise(state["length"]).alias("length"),
+            F.when(better, state["open"]).otherwise(state["start"]).alias("start"))
+
+    def longest(offset: int) -> Column:
+        codons = F.transform(words(chars, 3, 3, offset), lambda w, i: F.struct(
+            (i * 3 + offset).alias("at"), w.isin(STOP_CODONS).alias("stop"), (w == "ATG").alias("begin")))
+        marks = F.filter(codons, lambda c: c["stop"] | c["begin"])
+        none = F.struct(F.lit(-1).alias("open"), F.lit(0).alias("length"), F.lit(-1).alias("start"))
+        found = F.aggregate(marks, none, step)
+        # The largest struct is the longest frame; ties go to the forward strand, then to the smaller start.
+        return F.struct(found["length"].alias("length"), F.lit(strand == "+").alias("forward"), (-found["start"]).alias("back"))
+
+    return F.array(*[longest(offset) for offset in range(3)])
+
+
+def longest_orfs(catalog: DataFrame) -> DataFrame:
+    """The longest open reading frame of each nucleotide sequence, ATG to stop, over both strands.
+
+    ``start`` counts from 0 on the strand read, ``length`` includes the stop and ``protein`` leaves it out.
+    A sequence without a complete frame has length 0 and nulls.
+    """
+    seqs = nucleotides(catalog).select("seq_id", dna(F.col("seq")).alias("forward"))
+    seqs = seqs.select("seq_id", letters(F.col("forward")).alias("plus"), letters(reverse_complement(F.col("forward"))).alias("minus"))
+    best = F.array_max(F.concat(_frames(F.col("plus"), "+"), _frames(F.col("minus"), "-")))
+    found = seqs.withColumn("best", best).select("*", F.col("best.length").alias("length"), (-F.col("best.back")).alias("start"))
+    read = F.slice(F.when(F.col("best.forward"), F.col("plus")).otherwise(F.col("minus")), F.col("start") + 1, F.col("length") - 3)
+    found = found.withColumn("read", F.when(F.col("length") > 0, read))
+    complete = lambda value: F.when(F.col("length") > 0, value)
+    return found.select(
+        "seq_id", complete(F.when(F.col("best.forward"), "+").otherwise("-")).alias("strand"), complete(F.col("start")).alias("start"),
+        "length", complete(translation(F.col("read"))).alias("protein"))
 
 
 def back_translate(catalog: DataFrame, table: int = 1) -> DataFrame:

@@ -53,6 +53,11 @@ def translate_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seq_ops.translate_sequences(catalog(spark, tables_dir))
 
 
+def longest_orfs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The longest open reading frame of every nucleotide sequence, with its protein."""
+    return seq_ops.longest_orfs(catalog(spark, tables_dir))
+
+
 def back_translate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seq_ops.back_translate(catalog(spark, tables_dir))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from betaweave.operators import annotation
 from betaweave.operators import calls as calls_ops
 from betaweave.operators import cells as cells_ops
 from betaweave.operators import selection as sel
@@ -147,3 +148,23 @@ def transpose_sample_major(spark: SparkSession, tables_dir: str) -> DataFrame:
 def probe_call_rate(spark: SparkSession, tables_dir: str, detection_cutoff: float = 0.01) -> DataFrame:
     """Detection call rate of every probe over the current calls of all slots."""
     return calls_ops.probe_call_rate(calls_ops.current_calls(raw_calls(spark, tables_dir)), detection_cutoff)
+
+
+def replicate_concordance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chips whose betas drift from the other measurements of the same sample."""
+    return calls_ops.replicate_concordance(raw_calls(spark, tables_dir))
+
+
+def differential_methylation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Effect size and false discovery rate of every site between cases and controls."""
+    return annotation.differential_methylation(labelled_cells(spark, tables_dir))
+
+
+def site_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chromosomes, island regions and genes that hold more significant sites than chance would give."""
+    return annotation.site_enrichment(t_test(spark, tables_dir), manifest(spark, tables_dir))
+
+
+def biomarker_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The genes of every significant site, or the nearest ones."""
+    return annotation.site_genes(stable(select_significant(spark, tables_dir)), manifest(spark, tables_dir))
