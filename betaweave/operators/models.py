@@ -11,11 +11,13 @@ capability of the usual single-machine estimators, not their fitted numbers.
 
 from __future__ import annotations
 
+import functools
 import json
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import (
-    GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier,
-)
+import numpy as np
+from pyspark import StorageLevel
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import PCA
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -23,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from betaweave.operators.design import fit_scaler, scale_features
+from betaweave.operators.sampling import stratified_folds
+from betaweave.session import stable
 
 
 def _vectors(design: DataFrame) -> DataFrame:
@@ -177,36 +181,107 @@ def fit_penalized_linear(train: DataFrame, manifest: DataFrame, alpha: float = 1
     return model
 
 
-def fit_hinge(train: DataFrame, manifest: DataFrame, alpha: float = 1e-4, max_iter: int = 300) -> LinearClassifier:
-    """Hinge-loss linear classifier: alpha / 2 * |w|^2 + mean hinge loss; probability = sigmoid(margin)."""
-    ids, means, sds, data = _prepare(train, manifest)
-    svc = LinearSVC(featuresCol="vec", labelCol="y", regParam=alpha, standardization=False, fitIntercept=True,
-                    maxIter=max_iter, tol=1e-10)
-    fitted = svc.fit(data)
-    model = LinearClassifier("hinge")
-    model.weights, model.intercept = [float(v) for v in fitted.coefficients], float(fitted.intercept)
-    model.means, model.sds, model.manifest = means, sds, ids
+def _hinge_block(rows):
+    """A partition's rows as one matrix, a column of ones for the intercept included, and their signs."""
+    rows = list(rows)
+    if rows:
+        x = np.array([r["features"] for r in rows], dtype=float)
+        yield np.hstack([x, np.ones((len(rows), 1))]), np.array([2.0 * r["label"] - 1.0 for r in rows])
+
+
+def _slopes(short: np.ndarray, width: float) -> tuple[np.ndarray, np.ndarray]:
+    """Slope of the rounded hinge loss where a margin is ``short`` of 1, and one minus the slope."""
+    root = np.hypot(short, 2 * width)
+    near, far = 4 * width**2 / (root + np.abs(short)), root + np.abs(short)
+    rest, over = np.where(short > 0, near, far), np.where(short > 0, far, near)
+    return 2 * width / (2 * width + rest), 2 * width / (2 * width + over)
+
+
+def _newton_sums(weights: np.ndarray, width: float):
+    """Of a block: curvature and, as last column, gradient of the rounded hinge loss."""
+
+    def sums(block):
+        x, y = block
+        slope, rest = _slopes(1 - y * (x @ weights), width)
+        bend = 1 / (width * (1 / slope**2 + 1 / rest**2))
+        return np.column_stack([(x * bend[:, None]).T @ x, -(slope * y) @ x])
+
+    return sums
+
+
+def _losses(weights: np.ndarray, step: np.ndarray, lengths: np.ndarray, width: float):
+    """Of a block: the rounded loss after each length of a step."""
+
+    def sums(block):
+        x, y = block
+        slope, rest = _slopes((1 - y * (x @ weights))[:, None] - (y * (x @ step))[:, None] * lengths, width)
+        return (width / rest - width * np.log(width / rest) - width * np.log(width / slope)).sum(axis=0)
+
+    return sums
+
+
+def minimise_hinge(data: DataFrame, width: int, alpha: float) -> np.ndarray:
+    """The minimum of alpha / 2 * |w|^2 + mean hinge loss over ``features, label``: weights, then the intercept.
+
+    An interior-point method: logarithmic barriers round the loss's corner, and Newton's method solves ever
+    sharper roundings, each from the last one's result, down to 1e-10. Spark sums curvature and gradient over
+    the rows, so the driver holds a matrix of the model's width whatever the number of rows.
+    """
+    blocks = data.rdd.mapPartitions(_hinge_block).persist(StorageLevel.MEMORY_AND_DISK)
+    n = blocks.map(lambda block: len(block[1])).sum()
+    weights, penalty = np.zeros(width + 1), np.append(np.full(width, alpha), 0.0)
+    # The intercept has no penalty; this much keeps the system solvable.
+    ridge = np.diag(np.append(np.full(width, alpha), 1e-13))
+    lengths = np.append(0.0, 2.0 ** -np.arange(30))
+    for corner in 10.0 ** -np.arange(11):
+        decrease, best = np.inf, 1
+        while decrease > corner / 10 and best:
+            sums = blocks.map(_newton_sums(weights, corner)).treeReduce(np.add) / n
+            gradient = sums[:, -1] + penalty * weights
+            step = np.linalg.solve(sums[:, :-1] + ridge, -gradient)
+            reached = weights[:, None] + step[:, None] * lengths
+            values = blocks.map(_losses(weights, step, lengths, corner)).treeReduce(np.add) / n + penalty @ reached**2 / 2
+            decrease, best = -gradient @ step, int(values.argmin())
+            weights = reached[:, best]
+    blocks.unpersist()
+    return weights
+
+
+def fit_margins(name: str, train: DataFrame, manifest: DataFrame, alpha: float | None = None, C: float = 1.0) -> LinearClassifier:
+    """A hinge-loss model on standardised features, with penalty ``alpha`` or that of an SVM with ``C``."""
+    model = LinearClassifier(name)
+    model.manifest = _manifest_ids(manifest)
+    model.means, model.sds = fit_scaler(train, len(model.manifest))
+    scaled = scale_features(train, model.means, model.sds).select("features", "label")
+    n = train.count()
+    data = training_data(scaled, n, len(model.manifest))
+    weights = minimise_hinge(data, len(model.manifest), 1.0 / (C * n) if alpha is None else alpha)
+    data.unpersist()
+    model.weights, model.intercept = [float(v) for v in weights[:-1]], float(weights[-1])
     return model
 
 
-def fit_svm(train: DataFrame, manifest: DataFrame, C: float = 1.0, max_iter: int = 100,
-            tol: float = 1e-6) -> tuple[LinearClassifier, tuple[float, float]]:
+def fit_hinge(train: DataFrame, manifest: DataFrame, alpha: float = 1e-4) -> LinearClassifier:
+    """Hinge-loss linear classifier: alpha / 2 * |w|^2 + mean hinge loss; probability = sigmoid(margin)."""
+    return fit_margins("hinge", train, manifest, alpha=alpha)
+
+
+def fit_svm(train: DataFrame, manifest: DataFrame, C: float = 1.0, folds: int = 5) -> tuple[LinearClassifier, tuple[float, float]]:
     """Linear SVM (0.5 |w|^2 + C * sum of hinge losses) with Platt scaling of its margins.
 
-    Returns the margin model and (a, b) such that probability = sigmoid(a * margin + b), fitted by
-    a one-feature logistic regression on the training margins.
+    Returns the margin model and (a, b) such that probability = sigmoid(a * margin + b). A one-feature
+    logistic regression fits them on margins of samples that the model behind each margin hasn't seen.
     """
-    ids, means, sds, data = _prepare(train, manifest)
-    n = data.count()
-    fitted = LinearSVC(featuresCol="vec", labelCol="y", regParam=1.0 / (C * n), standardization=False,
-                       maxIter=max_iter, tol=tol).fit(data)
-    model = LinearClassifier("svm")
-    model.weights, model.intercept = [float(v) for v in fitted.coefficients], float(fitted.intercept)
-    model.means, model.sds, model.manifest = means, sds, ids
-    margins = model.margins(train).select(array_to_vector(F.array("margin")).alias("vec"),
-                                          F.col("label").cast("double").alias("y"))
+    fold = stratified_folds(train.select("sample_title", "label"), folds).select("sample_title", "fold")
+    rows = stable(train.select("sample_title", "label", "features").join(fold, "sample_title"))
+    with ThreadPoolExecutor(max_workers=folds + 1) as pool:
+        final = pool.submit(fit_margins, "svm", train, manifest, C=C)
+        parts = list(pool.map(lambda k: fit_margins("svm", rows.filter(F.col("fold") != k), manifest, C=C)
+                              .margins(rows.filter(F.col("fold") == k)), range(folds)))
+    margins = functools.reduce(DataFrame.union, [part.select("margin", "label") for part in parts])
+    margins = margins.select(array_to_vector(F.array("margin")).alias("vec"), F.col("label").cast("double").alias("y"))
     platt = LogisticRegression(featuresCol="vec", labelCol="y", regParam=0.0, maxIter=200).fit(margins)
-    return model, (float(platt.coefficients[0]), float(platt.intercept))
+    return final.result(), (float(platt.coefficients[0]), float(platt.intercept))
 
 
 def platt_scores(model: LinearClassifier, platt: tuple[float, float], design: DataFrame) -> DataFrame:
@@ -275,8 +350,6 @@ def kmeans_elbow(design: DataFrame, ks=range(1, 11), n_init: int = 10, seed: int
     The (k, seed) fits are independent, so they are submitted from a small thread pool and run as
     concurrent Spark jobs over the cached design.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     spark = design.sparkSession
     data = _vectors(design.withColumn("features", F.transform("features", lambda x: F.coalesce(x, F.lit(0.0)))))
     data = data.select("vec", "features")

@@ -170,8 +170,8 @@ def _scores_for(name: str, inputs_train: DataFrame, holdout: DataFrame, manifest
         model = md.fit_logistic(inputs_train, manifest)
         return model.score(holdout)
     if name == "svm":
-        model, platt = md.fit_svm(inputs_train, manifest)
-        return md.platt_scores(model, platt, holdout).drop("margin")
+        # Calibration would not change the order of the scores, nor the class that a margin's sign gives.
+        return md.fit_margins("svm", inputs_train, manifest).score(holdout)
     if name == "forest":
         return md.tree_scores(md.fit_forest(inputs_train), holdout, name).drop("model")
     raise ValueError(f"unknown classifier {name!r}")

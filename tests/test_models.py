@@ -101,3 +101,39 @@ def test_design_matrix_fills_absent_cells_with_site_mean(spark):
     assert rows["a"] == ([pytest.approx(0.7), 0.2], 1)
     assert rows["c"] == ([0.5, pytest.approx(0.3)], 1)
     assert rows["b"] == ([0.9, 0.4], 0)
+
+
+def exact_hinge(x, y, alpha):
+    """The least objective by pairwise steps on the dual problem, whose value meets it from below."""
+    n, signs = len(y), 2.0 * y - 1
+    kernel, dual = x @ x.T / (alpha * n), np.zeros(n)
+    for _ in range(500_000):
+        slack = signs - kernel @ (dual * signs)
+        up = np.where(((signs > 0) & (dual < 1)) | ((signs < 0) & (dual > 0)), slack, -np.inf)
+        down = np.where(((signs > 0) & (dual > 0)) | ((signs < 0) & (dual < 1)), slack, np.inf)
+        i, j = up.argmax(), down.argmin()
+        if up[i] - down[j] < 1e-9:
+            break
+        most = min(1 - dual[i] if signs[i] > 0 else dual[i], dual[j] if signs[j] > 0 else 1 - dual[j])
+        size = min(most, (up[i] - down[j]) / max(kernel[i, i] + kernel[j, j] - 2 * kernel[i, j], 1e-12))
+        dual[i] += signs[i] * size
+        dual[j] -= signs[j] * size
+    return dual.mean() - (dual * signs) @ kernel @ (dual * signs) / (2 * n)
+
+
+@pytest.mark.parametrize("n, d, alpha", [(60, 200, 1e-4), (80, 4, 1e-2)])
+def test_hinge_reaches_the_minimum(spark, n, d, alpha):
+    design, manifest, x, y = planted(spark, n=n, d=d)
+    model = md.fit_hinge(design, manifest, alpha=alpha)
+    scaled, weights = (x - x.mean(0)) / x.std(0), np.array(model.weights)
+    margins = scaled @ weights + model.intercept
+    value = alpha / 2 * weights @ weights + np.maximum(0, 1 - (2 * y - 1) * margins).mean()
+    assert value == pytest.approx(exact_hinge(scaled, y, alpha), rel=1e-4)
+
+
+def test_svm_probabilities_come_from_unseen_margins(spark):
+    design, manifest, _, _ = planted(spark, n=60, d=100, shuffle=True)
+    scores = md.platt_scores(*md.fit_svm(design, manifest), design).collect()
+    # Random labels can be separated in 100 dimensions, yet unseen samples show that margins mean little.
+    assert all((r.margin > 0) == (r.label == 1) for r in scores)
+    assert max(abs(r.probability - 0.5) for r in scores) < 0.45
