@@ -42,6 +42,13 @@ def merged_matrix(matrix: DataFrame, manifest: DataFrame, id_col: str = "IID") -
             .select("ilmn_id", *ANNOTATION_COLUMNS, *[F.col(f"`{c}`") for c in samples]))
 
 
+def text_matrix_rows(lines: DataFrame, header: list[str]) -> DataFrame:
+    """Lines of a tab-separated matrix as ``ilmn_id, betas``; header lines are left out, empty and NaN cells null."""
+    cells = lines.select(F.split("value", "\t").alias("cells")).filter(F.col("cells")[0] != header[0])
+    beta = lambda cell: F.nanvl(cell.try_cast("double"), F.lit(None).cast("double"))
+    return cells.select(F.col("cells")[0].alias("ilmn_id"), F.transform(F.slice("cells", 2, len(header) - 1), beta).alias("betas"))
+
+
 def merged_long(wide: DataFrame) -> DataFrame:
     """The merged matrix as one row per (annotated row, sample)."""
     samples = [c for c in wide.columns if c not in ["ilmn_id", *ANNOTATION_COLUMNS]]
@@ -107,11 +114,12 @@ def table_profile(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 def sample_major_batches(rows: DataFrame, batch_size: int = 10) -> DataFrame:
     """Sample-major rows cut into batches of ``batch_size`` by sample title, betas as float.
 
-    The numbering window runs over one row per sample.
+    Only the titles are numbered in one place; the betas stay spread. ``rows`` is read twice.
     """
-    numbered = rows.withColumn("_n", F.row_number().over(Window.orderBy("sample_title")) - 1)
-    return numbered.select(F.floor(F.col("_n") / batch_size).cast("int").alias("batch_no"), "sample_title", "label",
-                           F.col("betas").cast("array<float>").alias("betas"))
+    number = (F.row_number().over(Window.orderBy("sample_title")) - 1) / batch_size
+    numbered = rows.select("sample_title").withColumn("batch_no", F.floor(number).cast("int"))
+    return rows.join(broadcast_if_small(numbered), "sample_title").select(
+        "batch_no", "sample_title", "label", F.col("betas").cast("array<float>").alias("betas"))
 
 
 def write_batches(batches: DataFrame, path: str) -> str:

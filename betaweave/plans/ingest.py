@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from betaweave.operators import cells as cells_ops
 from betaweave.operators import matrix as mx
+from betaweave.operators.joins import broadcast_if_small
 from betaweave.plans import study
-from betaweave.session import output_root, run_folder, stable
+from betaweave.session import job_folder, output_root, run_folder, stable
 from betaweave.sources.tables import STUDY_TABLES, read_any, read_table
 from betaweave.sources.writers import write_csv, write_parquet
 
@@ -44,6 +45,27 @@ def ingest_merged_matrix(spark: SparkSession, tables_dir: str, out_dir: str | No
     return mx.merged_long(wide)
 
 
+def ingest_matrix_text(spark: SparkSession, path: str, manifest: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Ingest a tab-separated matrix: a header line in each file, then one line per site.
+
+    Writes the merged matrix (annotation, then one column per sample) of the lines with an autosomal manifest row,
+    and a report of lines read, kept and removed. Returns it with the samples' betas as one array in header order.
+    """
+    lines = spark.read.text(path)
+    header = lines.first()["value"].split("\t")
+    rows, places = mx.text_matrix_rows(lines, header), mx.autosomal_manifest(manifest)
+    folder = job_folder(spark, "ingest_matrix_text", out_dir, local_fallback=True)
+    wide = rows.join(broadcast_if_small(places), "ilmn_id")
+    wide = wide.select("ilmn_id", *mx.ANNOTATION_COLUMNS, *[F.col("betas")[i].alias(name) for i, name in enumerate(header[1:])])
+    write_parquet(wide, os.path.join(folder, "merged_matrix"))
+    known = places.select("ilmn_id", F.lit(1).alias("known")).distinct()
+    report = rows.select("ilmn_id").join(broadcast_if_small(known), "ilmn_id", "left").agg(
+        F.count("*").alias("lines_read"), F.count("known").alias("lines_kept"), F.count_if(F.col("known").isNull()).alias("lines_removed"))
+    write_csv(report, os.path.join(folder, "report"))
+    merged = spark.read.parquet(os.path.join(folder, "merged_matrix"))
+    return merged.select("ilmn_id", *mx.ANNOTATION_COLUMNS, F.array(*[F.col(f"`{name}`") for name in header[1:]]).alias("betas"))
+
+
 def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mx.ingest_summary(spark, read_table(spark, tables_dir, "series_matrix"),
                              read_table(spark, tables_dir, "probe_manifest"))
@@ -73,7 +95,7 @@ def sample_major_batches(spark: SparkSession, tables_dir: str, out_dir: str | No
     With an output folder, writes one zstd Parquet file per batch and the site-order table.
     """
     rows, order = cells_ops.transpose_sample_major(stable(study.labelled_cells(spark, tables_dir)))
-    batches = mx.sample_major_batches(rows)
+    batches = mx.sample_major_batches(stable(rows))
     folder = _out(spark, "sample_major_batches", out_dir)
     if folder:
         write_parquet(order, os.path.join(folder, "site_order"))

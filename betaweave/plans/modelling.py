@@ -12,14 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from betaweave.functions.labels import nan_to_null
 from betaweave.operators import evaluation as ev
 from betaweave.operators import models as md
 from betaweave.operators import sampling as smp
+from betaweave.operators.cells import dense_rows
 from betaweave.operators.design import design_matrix as build_design
 from betaweave.operators.design import feature_manifest, fit_scaler, scale_features
 from betaweave.operators.models import training_data
 from betaweave.plans import study
 from betaweave.session import job_folder, stable
+from betaweave.sources.tables import read_table
 
 
 class DesignInputs:
@@ -95,6 +98,39 @@ def score_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.score(aligned)
 
 
+def external_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train on all study samples, then score the labelled samples of the published matrix that the study lacks.
+
+    Writes accuracy, confusion counts and the area under the ROC curve, and the features that the matrix lacks.
+    """
+    inputs = DesignInputs(spark, tables_dir)
+    model = md.fit_logistic(inputs.design, inputs.manifest)
+    matrix = read_table(spark, tables_dir, "series_matrix")
+    labelled = study.sample_sheet(spark, tables_dir).filter("label IS NOT NULL").select("sample_title", "label")
+    # At most one title for each column of the matrix.
+    unseen = labelled.join(inputs.design, "sample_title", "left_anti").filter(F.col("sample_title").isin(matrix.columns[1:])).collect()
+    cells = F.array(*[F.struct(F.lit(r["sample_title"]).alias("sample_title"), F.lit(r["label"]).alias("label"),
+                               nan_to_null(F.col(f"`{r['sample_title']}`")).alias("beta")) for r in unseen])
+    samples = spark.createDataFrame(unseen, "sample_title string, label int")
+    rows = matrix.join(F.broadcast(inputs.manifest), matrix["IID"] == inputs.manifest["ilmn_id"])
+    if unseen:
+        found = rows.select(F.col("feature_idx").alias("idx"), F.inline(cells)).groupBy("sample_title", "label", "idx").agg(F.avg("beta").alias("value"))
+        # A sample without any of the features has a row too.
+        samples = found.unionByName(samples, allowMissingColumns=True)
+    else:
+        samples = samples.select("*", F.lit(None).cast("int").alias("idx"), F.lit(None).cast("double").alias("value"))
+    design = dense_rows(samples, len(model.manifest)).withColumnRenamed("values", "features")
+    scores = stable(model.score(design))
+    folder = _folder(spark, "external_validation", out_dir, local_fallback=True)
+    named = scores.withColumn("model", F.lit("logistic"))
+    confusion = ev.confusion_matrix(named)
+    report = confusion.join(ev.classification_metrics(confusion), "model").join(ev.roc_auc(named), "model")
+    report.write.parquet(os.path.join(folder, "report"))
+    lacking = inputs.manifest.join(matrix, matrix["IID"] == inputs.manifest["ilmn_id"], "left_anti")
+    lacking.write.parquet(os.path.join(folder, "features_without_cells"))
+    return scores
+
+
 def feature_importance(spark: SparkSession, tables_dir: str, with_forest: bool = False) -> DataFrame:
     """|coefficient| of the logistic model per site; forest impurity importance too when asked."""
     inputs = DesignInputs(spark, tables_dir)
