@@ -409,15 +409,15 @@ def _tree_select(spark: SparkSession, design: DataFrame, manifest: DataFrame, n_
     return imp.withColumn("selected", F.col("importance") >= F.lit(median))
 
 
-def select_by_trees(spark: SparkSession, tables_dir: str, n_trees: int = 400, max_depth: int = 10) -> DataFrame:
+def select_by_trees(spark: SparkSession, tables_dir: str, n_trees: int = 400, max_depth: int = 30) -> DataFrame:
     """Impurity importance of unbootstrapped random trees over the selected-site design; keeps the
-    sites at or above the median importance (``selected``)."""
+    sites at or above the median importance (``selected``). Trees grow to MLlib's greatest depth, 30."""
     inputs = DesignInputs(spark, tables_dir)
     return _tree_select(spark, inputs.design, inputs.manifest, n_trees, max_depth)
 
 
-def tree_cascade(spark: SparkSession, tables_dir: str, k: int = 10_000, n_trees: int = 400,
-                 max_depth: int = 10) -> DataFrame:
+def tree_cascade(spark: SparkSession, tables_dir: str, k: int = 10_000, n_trees: int = 1000,
+                 max_depth: int = 30) -> DataFrame:
     """Non-constant sites (population variance above 0), the best ``k`` by F, then tree importance.
 
     One row per site reaching the F cut: its F, importance and whether the trees keep it.
