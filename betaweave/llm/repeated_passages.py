@@ -149,11 +149,12 @@ def covered_spans(rows: list[tuple], length: int) -> tuple[list[int], list[int],
     rows = [rows[i] for i in _with_partner(rows, length)]
     if rows:
         which, at = shared_strings([row[4] for row in rows], np.array([row[1] for row in rows]), length)
-        order = np.lexsort((at, which))
-        which, at = which[order], at[order]
-        new = np.flatnonzero(np.append(True, (which[1:] != which[:-1]) | (at[1:] > at[:-1] + length))[: len(at)])
-        last = np.append(new[1:], len(at)) - 1
-        found += [(rows[i][1], rows[i][2] + a, rows[i][2] + b + length) for i, a, b in zip(which[new].tolist(), at[new].tolist(), at[last].tolist())]
+        if len(at):
+            order = np.lexsort((at, which))
+            which, at = which[order], at[order]
+            new = np.flatnonzero(np.append(True, (which[1:] != which[:-1]) | (at[1:] > at[:-1] + length)))
+            last = np.append(new[1:], len(at)) - 1
+            found += [(rows[i][1], rows[i][2] + a, rows[i][2] + b + length) for i, a, b in zip(which[new].tolist(), at[new].tolist(), at[last].tolist())]
     docs, starts, ends = zip(*found) if found else ((), (), ())
     return docs, starts, ends
 

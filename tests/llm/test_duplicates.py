@@ -101,3 +101,10 @@ def test_repeated_passages_match_brute_force(spark):
         wanted[doc_id] = np.frombuffer(data, np.uint8)[~covered].tobytes()
     found = repeated_passages.remove_repeats(table(spark, rows)).collect()
     assert {r.doc_id: bytes(r.kept) for r in found} == wanted
+
+
+def test_phrases_shorter_than_the_length_stay(spark):
+    phrase = "the quick brown fox jumps over the lazy dogs. "[:45]
+    rows = [(k, f"{a * 60}{phrase}{b * 60}") for k, (a, b) in enumerate(["qx", "zk"])]
+    found = repeated_passages.remove_repeats(table(spark, rows)).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in found} == dict(rows)
