@@ -1,6 +1,9 @@
-"""Document fingerprints that tell which paragraphs differ between two versions.
+"""Document fingerprints that tell which passages differ between two versions.
 
-A fingerprint is an invertible Bloom lookup table. Every distinct paragraph's digest is added to one
+Passages are sentences; lines end them too. Long ones are cut further at places that the few characters
+before them decide, so an edit changes only the passages around it.
+
+A fingerprint is an invertible Bloom lookup table. Every distinct passage's digest is added to one
 cell in each of three parts of the table; a cell holds how many digests it has, their XOR and the XOR
 of their checksums. Subtracting the tables of two versions cancels what they share. A cell left with a
 single digest gives it away; taking that digest out of its other cells frees the next ones, until all
@@ -24,16 +27,37 @@ RETRY_WIDTHS = (12, 24, 48, 96)
 _LOAD = 16
 _ROUNDS = 12
 
+# Where a line or a sentence ends.
+_END = r"\n|(?<=[.!?…؟।])\s+|(?<=[。！？])"
+# Longer passages are cut further, on average after so many characters; where no place is found, after the most.
+_LONG = 200
+_CUT_EVERY = 64
+_MOST = 512
+# Characters that decide whether a cut follows them.
+_DECIDING = 4
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once."""
     return F.transform(F.array(value), body)[0]
 
 
-def paragraph_digests(text: Column) -> Column:
-    """Digests of the distinct lines that aren't blank; null counts as the empty text."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.length(F.trim(line)) > 0)
-    return F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
+def _cut_long(passage: Column) -> Column:
+    """A long passage's parts; the characters before a cut have a hash that few others have."""
+
+    def cut(chars: Column) -> Column:
+        ends = lambda i: F.pmod(F.xxhash64(*(F.get(chars, i - k) for k in range(_DECIDING))), F.lit(_CUT_EVERY)) == 0
+        marked = F.array_join(F.transform(chars, lambda char, i: F.when(ends(i), F.concat(char, F.lit("\n"))).otherwise(char)), "")
+        return F.split(F.regexp_replace(marked, f"[^\n]{{{_MOST}}}", "$0\n"), "\n")
+
+    return F.when(F.char_length(passage) > _LONG, _let(F.split(passage, ""), cut)).otherwise(F.array(passage))
+
+
+def passage_digests(text: Column) -> Column:
+    """Digests of the distinct passages that aren't blank; null counts as the empty text."""
+    passages = F.flatten(F.transform(F.split(F.coalesce(text, F.lit("")), _END), _cut_long))
+    passages = F.filter(passages, lambda passage: F.length(F.trim(passage)) > 0)
+    return F.array_distinct(F.transform(passages, lambda passage: F.xxhash64(passage)))
 
 
 def _entry(digest: Column, n: Column, width: int) -> Column:
@@ -114,7 +138,7 @@ def _compare_larger(digests: Column, other: Column) -> Column:
 
 
 def differing_digests(digests: Column, table: Column, other_digests: Column, other_table: Column) -> Column:
-    """Digests of the paragraphs that only one of two versions has.
+    """Digests of the passages that only one of two versions has.
 
     The fingerprints' own tables are peeled first. If digests share all their cells even in the
     largest table, which is next to impossible, the lists themselves are compared.
@@ -123,7 +147,7 @@ def differing_digests(digests: Column, table: Column, other_digests: Column, oth
 
 
 def likeness(digests: Column, table: Column, other_digests: Column, other_table: Column) -> Column:
-    """Shared paragraphs as a part of all paragraphs of two versions; 1 if neither has any."""
+    """Shared passages as a part of all passages of two versions; 1 if neither has any."""
     both = F.size(digests) + F.size(other_digests)
     apart = F.size(differing_digests(digests, table, other_digests, other_table))
     return F.when(both == 0, F.lit(1.0)).otherwise(_let(apart, lambda n: (both - n) / (both + n)))

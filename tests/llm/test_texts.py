@@ -80,12 +80,25 @@ def test_fingerprints_recover_what_differs(spark):
     lines = [f"line {k}" for k in range(300)]
     pairs = [("", None), ("a\nb", "a\nb"), ("a\n\n", "b"), ("\n".join(lines[:200]), "\n".join(lines[150:])), ("\n".join(lines), "\n".join(lines[1:]))]
     rows = spark.createDataFrame(pairs, "a string, b string")
-    rows = rows.select(*(text_sketch.paragraph_digests(F.col(c)).alias(c) for c in "ab"))
+    rows = rows.select(*(text_sketch.passage_digests(F.col(c)).alias(c) for c in "ab"))
     rows = rows.select("*", *(text_sketch.sketch(F.col(c)).alias(f"{c}_table") for c in "ab"))
     like = text_sketch.likeness(*(F.col(c) for c in ("a", "a_table", "b", "b_table")))
     assert [r[0] for r in rows.select(like).collect()] == pytest.approx([1, 1, 0, 50 / 300, 299 / 300])
 
 
+def test_edits_leave_the_rest_of_long_lines_alike(spark):
+    r = random.Random(5)
+    letters = lambda n: "".join(r.choices("etaoinshrdlu", k=n))
+    sentences = [" ".join(letters(5) for _ in range(12)) + "." for _ in range(90)]
+    olds = [" ".join(sentences), " ".join(letters(5) for _ in range(900)), letters(6000), "".join(r.choices("中文字符编码测试", k=6000)), "a" * 6000]
+    pairs = [(old, f"{old[:2000]} new {old[2010:]}") for old in olds]
+    digests = [text_sketch.passage_digests(F.col(name)) for name in ("old", "new")]
+    rows = spark.createDataFrame(pairs, "old string, new string").select(*(d.alias(n) for d, n in zip(digests, ("old", "new"))))
+    apart = rows.select(F.size(F.array_except("old", "new")).alias("lost"), F.size(F.array_intersect("old", "new")).alias("kept")).collect()
+    assert all(row.lost <= 4 and row.kept >= 1 for row in apart)
+    assert all(row.kept > 50 for row in apart[:3])
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["http://A.example.ORG/es/1", "http://example.org/en/12?x", "http://x.org/a#b", "http://x.org", "notorg/", None, "http://bad.net/z"]
     urls += [f"http://bad.net/spam/{k}" for k in range(40)] + [f"http://good{k}.com/ok/" for k in range(40)]
