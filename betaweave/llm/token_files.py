@@ -90,7 +90,8 @@ class ByteTokenizer:
 
     Byte-level splitting always cuts before a single space between two other characters, so texts are
     cut there. Words that are cut that way on both sides are encoded in long strings, and told apart
-    again by the number of bytes each token stands for.
+    again by the number of bytes each token stands for. Tokens that the file adds to its vocabulary are
+    found in texts too, as the library does; they can't take in white space, where texts are cut.
     """
 
     _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -103,11 +104,13 @@ class ByteTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
-        self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, i in vocabulary.items():
-            self._bytes[i] = len(token)
+        added = self._tokenizer.get_added_tokens_decoder()
+        if any(token.lstrip or token.rstrip or re.search(r"\s", token.content) for token in added.values()):
+            raise ValueError("added tokens that take in white space are not supported")
+        sizes = {i: len(token) for token, i in self._tokenizer.get_vocab(with_added_tokens=False).items()}
+        sizes |= {i: len(token.content.encode()) for i, token in added.items()}
+        self._bytes = np.zeros(max(sizes) + 1, np.int64)
+        self._bytes[list(sizes)] = list(sizes.values())
         self.encode = WordTable(self._cut, self._encode_words).encode
 
     def _cut(self, text: str) -> list[str]:

@@ -34,8 +34,10 @@ def test_pieces_equal_the_library():
 def test_token_files_give_back_the_library_ids(spark, scratch):
     path = jobs.tokenizer_file(jobs.BYTE_TOKENIZER)
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
-    rows = [(None, "no id"), (9000, None), *enumerate(odd_texts(500))]
+    assert library.encode("a<|endoftext|>b").ids == [64, 50256, 65]
+    # Made up for this test: texts that hold the tokenizer's own end mark.
+    marked = ["a<|endoftext|>b", "<|endoftext|>", "one <|endoftext|> two  <|endoftext|>\n<|endoftext|><|endoftext|> é", "one <|endoftext|>two three <|endof text|>"]
+    rows = [(None, "no id"), (9000, None), *enumerate(odd_texts(500) + marked)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     found = token_files.read_token_files(token_files.write_token_files(docs, path, scratch)).collect()
     texts, start = dict(rows), 0
