@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from betaweave.llm import (
+    decontamination,
     exact_dedup,
     language_id,
     mixing,
@@ -117,3 +118,12 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents repeat passages of benchmark items, how many of their words, and a digest of the items' ids."""
+    docs, items = (read_any(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    found = decontamination.contaminated_words(docs, items)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
