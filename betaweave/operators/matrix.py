@@ -51,30 +51,28 @@ def text_matrix_rows(lines: DataFrame, header: list[str]) -> DataFrame:
 
 def merged_long(wide: DataFrame) -> DataFrame:
     """The merged matrix as one row per (annotated row, sample)."""
-    samples = [c for c in wide.columns if c not in ["ilmn_id", *ANNOTATION_COLUMNS]]
-    return wide.unpivot(["ilmn_id", *ANNOTATION_COLUMNS], samples, "sample_title", "beta")
+    keys = ["ilmn_id", *ANNOTATION_COLUMNS]
+    cells = [F.struct(F.lit(c).alias("sample_title"), F.col(f"`{c}`").alias("beta")) for c in wide.columns if c not in keys]
+    none = F.array().cast("array<struct<sample_title:string,beta:double>>")
+    return wide.select(*keys, F.inline(F.array(*cells) if cells else none))
 
 
-def ingest_summary(spark: SparkSession, matrix: DataFrame, manifest: DataFrame, id_col: str = "IID") -> DataFrame:
-    """Rows read, kept and removed, merged rows, samples, cells and missing cells of the ingest.
-
-    Each figure is one aggregate run by Spark; only the resulting numbers meet on the driver.
-    """
-    ids = autosomal_manifest(manifest).select("ilmn_id").distinct()
-    manifest_rows = manifest.count()
-    autosomal_ids = ids.count()
-    rows_read = matrix.count()
-    rows_kept = matrix.join(broadcast_if_small(ids), matrix[id_col] == ids["ilmn_id"], "left_semi").count()
-    wide = merged_matrix(matrix, manifest, id_col)
-    samples = len(sample_columns(matrix, id_col))
-    long = merged_long(wide)
-    stats = long.agg(F.count_if(F.col("beta").isNull()).alias("missing")).first()
-    merged_rows = wide.count()
-    row = (manifest_rows, autosomal_ids, rows_read, rows_kept, rows_read - rows_kept, merged_rows, samples,
-           merged_rows * samples, int(stats["missing"] or 0))
-    schema = ("manifest_rows bigint, autosomal_ids bigint, rows_read bigint, rows_kept bigint, rows_removed bigint, "
-              "merged_rows bigint, samples bigint, cells bigint, missing_cells bigint")
-    return spark.createDataFrame([row], schema)
+def ingest_summary(matrix: DataFrame, manifest: DataFrame, id_col: str = "IID") -> DataFrame:
+    """Rows read, kept and removed, merged rows, samples, cells and missing cells of the ingest, in one pass over the matrix."""
+    samples = sample_columns(matrix, id_col)
+    places = manifest.groupBy("ilmn_id").agg(F.count("*").alias("rows"), F.count_if(is_autosome(F.col("chr"))).alias("merged"))
+    known = broadcast_if_small(places.filter("merged > 0").select("ilmn_id", "merged"))
+    missing = F.size(F.filter(F.array(*[F.col(f"`{c}`").cast("double") for c in samples]).cast("array<double>"), lambda beta: beta.isNull() | F.isnan(beta)))
+    kept = F.coalesce("merged", F.lit(0))
+    rows = matrix.select(F.col(id_col).alias("ilmn_id"), missing.alias("missing")).join(known, "ilmn_id", "left")
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+    rows = rows.agg(F.count("*").alias("rows_read"), F.count("merged").alias("rows_kept"), total(kept).alias("merged_rows"),
+                    total(kept * F.col("missing")).alias("missing_cells"))
+    ids = places.agg(total("rows").alias("manifest_rows"), F.count_if(F.col("merged") > 0).alias("autosomal_ids"))
+    return ids.join(rows, F.lit(True)).select(
+        "manifest_rows", "autosomal_ids", "rows_read", "rows_kept", (F.col("rows_read") - F.col("rows_kept")).alias("rows_removed"),
+        "merged_rows", F.lit(len(samples)).cast("bigint").alias("samples"),
+        (F.col("merged_rows") * len(samples)).alias("cells"), "missing_cells")
 
 
 def chromosome_counts(manifest: DataFrame) -> DataFrame:

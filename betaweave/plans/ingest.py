@@ -1,8 +1,8 @@
 """Ingest jobs: the published beta matrix, dataset profiles and sample-major exports.
 
-Jobs write their tables when an output folder is configured (``betaweave.output.dir`` or the
-session's checkpoint folder) or passed in, each run into a fresh sub-folder, and return the
-written table read back, which also cuts the lineage of what follows.
+Jobs write their tables under the output folder (``betaweave.output.dir``, else the session's
+checkpoint folder), each run into a fresh sub-folder, and return the written table read back,
+which also cuts the lineage of what follows.
 """
 
 from __future__ import annotations
@@ -16,32 +16,27 @@ from betaweave.operators import cells as cells_ops
 from betaweave.operators import matrix as mx
 from betaweave.operators.joins import broadcast_if_small
 from betaweave.plans import study
-from betaweave.session import job_folder, output_root, run_folder, stable
-from betaweave.sources.tables import STUDY_TABLES, read_any, read_table
+from betaweave.session import job_folder, stable
+from betaweave.sources import storage
+from betaweave.sources.tables import STUDY_TABLES, read_any, read_table, table_path
 from betaweave.sources.writers import write_csv, write_parquet
 
 
-def _out(spark: SparkSession, job: str, out_dir: str | None) -> str | None:
-    root = out_dir or output_root(spark)
-    return run_folder(root, job) if root else None
-
-
 def ingest_merged_matrix(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep autosomal annotated matrix rows, attach their annotation, and return the long form.
 
-    With an output folder, writes the wide merged matrix (annotation then samples), the ingest
+    Writes the wide merged matrix (annotation then samples), the ingest
     summary and the chromosome counts, and returns the long form of the written matrix.
     """
     matrix = read_table(spark, tables_dir, "series_matrix")
     manifest = read_table(spark, tables_dir, "probe_manifest")
     read_table(spark, tables_dir, "sample_sheet")  # validates the sheet's required columns
     wide = mx.merged_matrix(matrix, manifest)
-    folder = _out(spark, "ingest_merged_matrix", out_dir)
-    if folder:
-        write_parquet(wide, os.path.join(folder, "merged_matrix"))
-        write_csv(mx.ingest_summary(spark, matrix, manifest).coalesce(1), os.path.join(folder, "ingest_summary"))
-        write_csv(mx.chromosome_counts(manifest).coalesce(1), os.path.join(folder, "chromosome_counts"))
-        wide = spark.read.parquet(os.path.join(folder, "merged_matrix"))
+    folder = job_folder(spark, "ingest_merged_matrix", out_dir)
+    write_parquet(wide, os.path.join(folder, "merged_matrix"))
+    write_csv(mx.ingest_summary(matrix, manifest).coalesce(1), os.path.join(folder, "ingest_summary"))
+    write_csv(mx.chromosome_counts(manifest).coalesce(1), os.path.join(folder, "chromosome_counts"))
+    wide = spark.read.parquet(os.path.join(folder, "merged_matrix"))
     return mx.merged_long(wide)
 
 
@@ -54,7 +49,7 @@ def ingest_matrix_text(spark: SparkSession, path: str, manifest: DataFrame, out_
     lines = spark.read.text(path)
     header = lines.first()["value"].split("\t")
     rows, places = mx.text_matrix_rows(lines, header), mx.autosomal_manifest(manifest)
-    folder = job_folder(spark, "ingest_matrix_text", out_dir, local_fallback=True)
+    folder = job_folder(spark, "ingest_matrix_text", out_dir)
     wide = rows.join(broadcast_if_small(places), "ilmn_id")
     wide = wide.select("ilmn_id", *mx.ANNOTATION_COLUMNS, *[F.col("betas")[i].alias(name) for i, name in enumerate(header[1:])])
     write_parquet(wide, os.path.join(folder, "merged_matrix"))
@@ -67,7 +62,7 @@ def ingest_matrix_text(spark: SparkSession, path: str, manifest: DataFrame, out_
 
 
 def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mx.ingest_summary(spark, read_table(spark, tables_dir, "series_matrix"),
+    return mx.ingest_summary(read_table(spark, tables_dir, "series_matrix"),
                              read_table(spark, tables_dir, "probe_manifest"))
 
 
@@ -89,42 +84,21 @@ def dataset_profile(spark: SparkSession, tables_dir: str, tables: list[str] | No
     return out
 
 
+def storage_report(spark: SparkSession, tables_dir: str, tables: list[str] | None = None) -> DataFrame:
+    """Files, row groups, rows, columns and bytes of every study table, from the footers of its Parquet files."""
+    names = tables or [*STUDY_TABLES, "dipeptide_weights"]
+    return storage.storage_report(spark, {name: table_path(tables_dir, name) for name in names})
+
+
 def sample_major_batches(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Study cells as sample-major rows in batches of ten samples, betas in single precision.
 
-    With an output folder, writes one zstd Parquet file per batch and the site-order table.
+    Writes one zstd Parquet file per batch and the site-order table.
     """
     rows, order = cells_ops.transpose_sample_major(stable(study.labelled_cells(spark, tables_dir)))
     batches = mx.sample_major_batches(stable(rows))
-    folder = _out(spark, "sample_major_batches", out_dir)
-    if folder:
-        write_parquet(order, os.path.join(folder, "site_order"))
-        mx.write_batches(batches, os.path.join(folder, "batches"))
-        written = spark.read.parquet(os.path.join(folder, "batches"))
-        return written.select(F.col("batch_no").cast("int"), "sample_title", "label", "betas")
-    return batches
-
-
-def study_cells_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
-    """Raw calls to the written current-cells, quarantine, cleaned sheet and study-cells tables."""
-    from betaweave.operators import calls as calls_ops
-
-    folder = _out(spark, "study_cells", out_dir)
-    calls = study.raw_calls(spark, tables_dir)
-    sheet = study.sample_sheet(spark, tables_dir)
-    manifest = study.manifest(spark, tables_dir)
-    current = stable(calls_ops.current_calls(calls))
-    tables = {
-        "current_cells": current.select("sentrix", "ilmn_id", "sample_title", "scanned_at",
-                                        F.when(F.isnan("raw_beta") | (F.col("raw_beta") < 0) | (F.col("raw_beta") > 1),
-                                               None).otherwise(F.col("raw_beta")).alias("beta"), "detection_p"),
-        "quarantine": calls_ops.quarantined_calls(current),
-        "samples": sheet,
-        "study_cells": cells_ops.labelled_cells(calls, sheet, manifest),
-        "dropped_cells": cells_ops.dropped_cells_report(calls, sheet, manifest),
-    }
-    if folder:
-        for name, df in tables.items():
-            write_parquet(df, os.path.join(folder, name))
-        tables = {name: spark.read.parquet(os.path.join(folder, name)) for name in tables}
-    return tables
+    folder = job_folder(spark, "sample_major_batches", out_dir)
+    write_parquet(order, os.path.join(folder, "site_order"))
+    mx.write_batches(batches, os.path.join(folder, "batches"))
+    written = spark.read.parquet(os.path.join(folder, "batches"))
+    return written.select(F.col("batch_no").cast("int"), "sample_title", "label", "betas")

@@ -41,17 +41,12 @@ class DesignInputs:
         return self.design.join(self.split.filter(F.col("split") == name).select("sample_title"), "sample_title")
 
 
-def _folder(spark: SparkSession, job: str, out_dir: str | None, local_fallback: bool = False) -> str | None:
-    return job_folder(spark, job, out_dir, local_fallback)
-
-
 def design_matrix(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per labelled sample with its selected-site features; writes design and manifest when asked."""
     inputs = DesignInputs(spark, tables_dir)
-    folder = _folder(spark, "design_matrix", out_dir)
-    if folder:
-        inputs.manifest.write.parquet(os.path.join(folder, "feature_manifest"))
-        inputs.design.write.parquet(os.path.join(folder, "design"))
+    folder = job_folder(spark, "design_matrix", out_dir)
+    inputs.manifest.write.parquet(os.path.join(folder, "feature_manifest"))
+    inputs.design.write.parquet(os.path.join(folder, "design"))
     return inputs.design
 
 
@@ -59,12 +54,11 @@ def stratified_split(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Train / test split of the labelled samples (20% test, class shares kept); writes both designs when asked."""
     samples = smp.distinct_samples(study.labelled_cells(spark, tables_dir))
     split = stable(smp.stratified_split(samples))
-    folder = _folder(spark, "stratified_split", out_dir)
-    if folder:
-        inputs = DesignInputs(spark, tables_dir)
-        for name in ("train", "test"):
-            inputs.design.join(split.filter(F.col("split") == name).select("sample_title"), "sample_title") \
-                .write.parquet(os.path.join(folder, name))
+    folder = job_folder(spark, "stratified_split", out_dir)
+    inputs = DesignInputs(spark, tables_dir)
+    for name in ("train", "test"):
+        inputs.design.join(split.filter(F.col("split") == name).select("sample_title"), "sample_title") \
+            .write.parquet(os.path.join(folder, name))
     return split
 
 
@@ -84,9 +78,8 @@ def fit_logistic(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """Coefficients (and intercept as feature -1) of the L2 logistic model fitted on the train split."""
     inputs = DesignInputs(spark, tables_dir)
     model = _fit_logistic(inputs)
-    folder = _folder(spark, "fit_logistic", out_dir)
-    if folder:
-        model.save(spark, os.path.join(folder, "model"))
+    folder = job_folder(spark, "fit_logistic", out_dir)
+    model.save(spark, os.path.join(folder, "model"))
     return model.coefficients(spark)
 
 
@@ -121,7 +114,7 @@ def external_validation(spark: SparkSession, tables_dir: str, out_dir: str | Non
         samples = samples.select("*", F.lit(None).cast("int").alias("idx"), F.lit(None).cast("double").alias("value"))
     design = dense_rows(samples, len(model.manifest)).withColumnRenamed("values", "features")
     scores = stable(model.score(design))
-    folder = _folder(spark, "external_validation", out_dir, local_fallback=True)
+    folder = job_folder(spark, "external_validation", out_dir)
     named = scores.withColumn("model", F.lit("logistic"))
     confusion = ev.confusion_matrix(named)
     report = confusion.join(ev.classification_metrics(confusion), "model").join(ev.roc_auc(named), "model")
@@ -145,7 +138,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Save the logistic model with scaler and manifest, reload it, and score with both."""
     inputs = DesignInputs(spark, tables_dir)
     model = _fit_logistic(inputs)
-    folder = _folder(spark, "model_roundtrip", out_dir, local_fallback=True)
+    folder = job_folder(spark, "model_roundtrip", out_dir)
     path = model.save(spark, os.path.join(folder, "model"))
     reloaded = md.LinearClassifier.load(spark, path)
     before = model.score(inputs.design).select("sample_title", F.col("probability").alias("probability_before"))
@@ -371,10 +364,9 @@ def train_evaluate_models(spark: SparkSession, tables_dir: str, out_dir: str | N
     test_auc = ev.roc_auc(test_scores).withColumnRenamed("auc", "test_auc")
     table = (cv.select("model", "cv_auc_mean", "cv_auc_std").join(train_m, "model").join(test_m, "model")
              .join(test_auc, "model"))
-    folder = _folder(spark, "train_evaluate_models", out_dir)
-    if folder:
-        table.coalesce(1).write.option("header", "true").csv(os.path.join(folder, "model_performance"))
-        _fit_logistic(inputs).save(spark, os.path.join(folder, "logistic_model"))
+    folder = job_folder(spark, "train_evaluate_models", out_dir)
+    table.coalesce(1).write.option("header", "true").csv(os.path.join(folder, "model_performance"))
+    _fit_logistic(inputs).save(spark, os.path.join(folder, "logistic_model"))
     return table
 
 
@@ -385,7 +377,7 @@ def predict_samples(spark: SparkSession, tables_dir: str, out_dir: str | None =
     (confusion counts and metrics) is attached to every row.
     """
     inputs = DesignInputs(spark, tables_dir)
-    folder = _folder(spark, "predict_samples", out_dir, local_fallback=True)
+    folder = job_folder(spark, "predict_samples", out_dir)
     path = _fit_logistic(inputs).save(spark, os.path.join(folder, "model"))
     model = md.LinearClassifier.load(spark, path)
     test = inputs.part("test")

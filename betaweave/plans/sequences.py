@@ -6,13 +6,17 @@ other job reads the catalog.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from betaweave.operators import lookup
 from betaweave.operators import proteins as prot_ops
 from betaweave.operators import sequences as seq_ops
-from betaweave.session import stable
+from betaweave.session import job_folder, stable
 from betaweave.sources.fasta import parse_fasta, sequence_catalog
 from betaweave.sources.tables import read_any, read_table
+from betaweave.sources.writers import write_parquet
 
 
 def fasta_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,18 +129,9 @@ def dot_plot_matches(spark: SparkSession, tables_dir: str, window: int = 1,
 
 
 def sequence_lookup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Resolve every catalog lookup request; writes the misses report when an output folder is set."""
-    import os
-
-    from betaweave.operators.lookup import lookup_misses
-    from betaweave.operators.lookup import sequence_lookup as run
-    from betaweave.session import output_root, run_folder
-
+    """Resolve every catalog lookup request; writes the requests without an answer (``misses``)."""
+    folder = job_folder(spark, "sequence_lookup", out_dir)
     requests = read_table(spark, tables_dir, "lookup_requests")
-    answers = run(requests, catalog(spark, tables_dir))
-    root = out_dir or output_root(spark)
-    if root:
-        folder = run_folder(root, "sequence_lookup")
-        answers = stable(answers)
-        lookup_misses(answers, requests).write.parquet(os.path.join(folder, "misses"))
+    answers = stable(lookup.sequence_lookup(requests, catalog(spark, tables_dir)))
+    write_parquet(lookup.lookup_misses(answers, requests), os.path.join(folder, "misses"))
     return answers

@@ -21,17 +21,10 @@ def table_glob(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}*.parquet")
 
 
-def _workspace(spark: SparkSession, job: str, out_dir: str | None) -> str:
-    folder = job_folder(spark, job, out_dir, local_fallback=True)
-    if folder is None:
-        raise RuntimeError(f"{job} needs an output folder: set betaweave.output.dir or a checkpoint folder")
-    return folder
-
-
 def cells_upsert_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream all probe calls into the keyed current-cells table and return it."""
-    folder = _workspace(spark, "cells_upsert_stream", out_dir)
+    folder = job_folder(spark, "cells_upsert_stream", out_dir)
     table = os.path.join(folder, "current_cells")
     query = start_cells_upsert(spark, table_glob(tables_dir, "array_calls"), table,
                                os.path.join(folder, "checkpoint"), max_files_per_trigger)
@@ -42,7 +35,7 @@ def cells_upsert_stream(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def fasta_landing_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream all landed FASTA files into the record table and return it."""
-    folder = _workspace(spark, "fasta_landing_stream", out_dir)
+    folder = job_folder(spark, "fasta_landing_stream", out_dir)
     records = os.path.join(folder, "records")
     query = start_fasta_landing(spark, table_glob(tables_dir, "fasta_files"), records,
                                 os.path.join(folder, "checkpoint"), max_files_per_trigger)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -98,17 +99,15 @@ def run_folder(root: str, job: str) -> str:
     return os.path.join(root, job, uuid.uuid4().hex[:12])
 
 
-def job_folder(spark: SparkSession, job: str, out_dir: str | None = None, local_fallback: bool = False) -> str | None:
+def job_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """A fresh folder for one run of ``job`` under ``out_dir`` or the configured output folder.
 
-    With neither configured, a job that cannot run without a folder (model files, stream
-    checkpoints) gets a new temporary folder only when the session runs in local mode.
+    With neither, a session in local mode gets a new temporary folder. On a cluster that is an error,
+    as executors don't share such folders.
     """
     root = out_dir or output_root(spark)
     if root:
         return run_folder(root, job)
-    if local_fallback and spark.sparkContext.master.startswith("local"):
-        import tempfile
-
+    if spark.sparkContext.master.startswith("local") and not spark.sparkContext.master.startswith("local-cluster"):
         return tempfile.mkdtemp(prefix=f"betaweave-{job}-")
-    return None
+    raise RuntimeError(f"{job} writes tables: set {OUTPUT_CONF} or spark.checkpoint.dir to a folder that all executors share")

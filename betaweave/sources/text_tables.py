@@ -1,4 +1,4 @@
-"""Delimited text inputs: headered CSV tables, the site x sample matrix and sample-major batches.
+"""Delimited text inputs: headered CSV tables and the site x sample matrix.
 
 Wide text files are never planned as wide schemas: a file with hundreds of thousands of columns
 would exceed what the optimiser and the CSV reader handle well. Lines are split into arrays and
@@ -60,45 +60,3 @@ def read_matrix_cells(spark: SparkSession, path: str, id_col: str = "IID", sep:
     beta = _numeric("c.v")
     return cells.select("ilmn_id", F.col("c.h").alias("sample_title"),
                         F.when(F.isnan(beta), F.lit(None).cast("double")).otherwise(beta).alias("beta"))
-
-
-def read_sample_batches(spark: SparkSession, path: str, label_col: str, id_col: str | None = None,
-                        sites: DataFrame | None = None, sep: str = ",") -> tuple[DataFrame, DataFrame]:
-    """Sample-major batch files (one row per sample, one column per site plus a label) as long cells.
-
-    Each file is read whole (a batch holds a handful of samples), its first line is its header, and
-    files may differ in their columns. ``id_col`` names the sample column (default: the first
-    column). With ``sites`` (a table of ``ilmn_id``), only those sites are kept, and the second
-    result counts, per file, the listed sites its header lacks (their cells are simply absent).
-    A file without the label column is an error.
-
-    Returns (cells, missing): cells are (file, sample_title, label, ilmn_id, beta).
-    """
-    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"),
-                                                           F.split(F.regexp_replace("value", "\r\n", "\n"), "\n")
-                                                           .alias("lines"))
-    files = files.select("file", F.split(F.col("lines")[0], sep).alias("header"),
-                         F.filter(F.slice("lines", 2, 1 << 30), lambda x: F.length(x) > 0).alias("rows"))
-    unlabelled = files.filter(~F.array_contains("header", label_col)).select("file").limit(5).collect()
-    if unlabelled:
-        raise ValueError(f"label column {label_col!r} is absent from: " + ", ".join(r["file"] for r in unlabelled))
-    id_name = F.lit(id_col) if id_col else F.col("header")[0]
-    rows = files.select("file", "header", id_name.alias("id_name"), F.explode("rows").alias("row"))
-    rows = rows.select("file", "id_name", F.arrays_zip(F.col("header").alias("h"),
-                                                       F.split("row", sep).alias("v")).alias("cells"))
-    rows = rows.select("file", "id_name", "cells",
-                       F.filter("cells", lambda c: c["h"] == F.col("id_name"))[0]["v"].alias("sample_title"),
-                       F.filter("cells", lambda c: c["h"] == F.lit(label_col))[0]["v"].try_cast("double")
-                       .cast("int").alias("label"))
-    cells = (rows.select("file", "id_name", "sample_title", "label", F.explode("cells").alias("c"))
-             .filter((F.col("c.h") != F.lit(label_col)) & (F.col("c.h") != F.col("id_name")))
-             .select("file", "sample_title", "label", F.col("c.h").alias("ilmn_id"), _numeric("c.v").alias("beta")))
-    missing = spark.createDataFrame([], "file string, n_missing bigint")
-    if sites is not None:
-        cells = cells.join(broadcast_if_small(sites.select("ilmn_id")), "ilmn_id", "left_semi")
-        present = files.select("file", F.explode("header").alias("ilmn_id")).join(sites.select("ilmn_id"), "ilmn_id")
-        wanted = sites.select("ilmn_id").distinct().count()
-        missing = (files.select("file").join(present.groupBy("file").agg(F.count_distinct("ilmn_id").alias("n")),
-                                             "file", "left")
-                   .select("file", (F.lit(wanted) - F.coalesce("n", F.lit(0))).cast("bigint").alias("n_missing")))
-    return cells, missing

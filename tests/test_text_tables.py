@@ -9,7 +9,7 @@ import pytest
 from betaweave.operators import matrix
 from betaweave.plans import ingest
 from betaweave.sources.tables import MissingColumnError
-from betaweave.sources.text_tables import read_csv_table, read_matrix_cells, read_sample_batches
+from betaweave.sources.text_tables import read_csv_table, read_matrix_cells
 
 
 def _write(folder, name, text):
@@ -37,23 +37,6 @@ def test_matrix_cells_from_text(spark, scratch):
                    ("cg1", "S3"): None}
 
 
-def test_sample_batches_with_projection(spark, scratch):
-    folder = os.path.join(scratch, "b")
-    os.makedirs(folder)
-    _write(folder, "b0.csv", "sample,cg1,cg2,status\nA,0.1,0.2,1\nB,0.3,,0\n")
-    _write(folder, "b1.csv", "sample,cg2,status,cg9\nC,0.5,1,0.9\n")
-    cells, _ = read_sample_batches(spark, folder, "status")
-    got = {(r["sample_title"], r["ilmn_id"]): (r["label"], r["beta"]) for r in cells.collect()}
-    assert got[("A", "cg1")] == (1, 0.1) and got[("B", "cg2")] == (0, None) and got[("C", "cg9")] == (1, 0.9)
-    assert len(got) == 6
-    sites = spark.createDataFrame([("cg1",), ("cg2",)], "ilmn_id string")
-    cells, missing = read_sample_batches(spark, folder, "status", sites=sites)
-    assert {r["ilmn_id"] for r in cells.collect()} == {"cg1", "cg2"}
-    assert {os.path.basename(r["file"]): r["n_missing"] for r in missing.collect()} == {"b0.csv": 0, "b1.csv": 1}
-    with pytest.raises(ValueError):
-        read_sample_batches(spark, folder, "disease")
-
-
 def test_matrix_text_is_merged_with_its_annotation(spark, scratch):
     folder = os.path.join(scratch, "text")
     os.makedirs(folder)
