@@ -7,17 +7,12 @@ best k, one task merges them), so the cut never depends on file or chunk layout,
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from betaweave.functions.distributions import f_pvalue
+from betaweave.operators.correlation import correlated_pairs
 from betaweave.operators.stats import _anova_columns
-from betaweave.session import work_partitions
 
 def _null_double() -> Column:
     return F.lit(None).cast("double")
@@ -115,88 +110,6 @@ def significance_counts(anova: DataFrame, cutoffs: tuple[float, ...] = (0.001, 0
                     F.try_divide(F.col("r.n_sites") * 100.0, F.col("total")).alias("percent")))
 
 
-# ---------------------------------------------------------------------------------------------
-# Correlation of ranked sites, by blocks of sites
-
-_PAIR_SCHEMA = StructType([
-    StructField("site_i", StringType()),
-    StructField("site_j", StringType()),
-    StructField("abs_r", DoubleType()),
-])
-
-# Cells held by one task for one block pair: 2 blocks x block size x samples.
-_CELLS_PER_GROUP = 4_000_000
-
-
-def block_size_for(n_samples: int, n_sites: int) -> int:
-    """Sites per block so one block pair holds at most about ``_CELLS_PER_GROUP`` cells."""
-    size = _CELLS_PER_GROUP // (2 * max(n_samples, 1))
-    return int(max(8, min(512, size, max(n_sites, 1))))
-
-
-def _pair_kernel(threshold: float):
-    def per_block_pair(pdf: pd.DataFrame) -> pd.DataFrame:
-        lo, hi = int(pdf["lo"].iloc[0]), int(pdf["hi"].iloc[0])
-        wide = pdf.pivot_table(index="sample_title", columns="rank", values="beta", aggfunc="first",
-                               dropna=False)
-        ranks = wide.columns.to_numpy()
-        names = pdf.drop_duplicates("rank").set_index("rank")["ilmn_id"].reindex(ranks).to_numpy()
-        blocks = pdf.drop_duplicates("rank").set_index("rank")["block"].reindex(ranks).to_numpy()
-        x = wide.to_numpy(dtype=float)
-        mask = ~np.isnan(x)
-        centre = np.nanmean(np.where(mask, x, np.nan), axis=0) if x.size else np.zeros(len(ranks))
-        centre = np.nan_to_num(centre)
-        xc = np.where(mask, x - centre, 0.0)
-        m = mask.astype(float)
-        a_cols = np.flatnonzero(blocks == lo)
-        b_cols = np.flatnonzero(blocks == hi)
-        xa, xb, ma, mb = xc[:, a_cols], xc[:, b_cols], m[:, a_cols], m[:, b_cols]
-        n = ma.T @ mb
-        sa = xa.T @ mb
-        sb = ma.T @ xb
-        saa = (xa * xa).T @ mb
-        sbb = ma.T @ (xb * xb)
-        sab = xa.T @ xb
-        with np.errstate(divide="ignore", invalid="ignore"):
-            cov = sab - sa * sb / n
-            va = saa - sa * sa / n
-            vb = sbb - sb * sb / n
-            ok = (n >= 2) & (va > 1e-12 * np.maximum(saa, 1e-300)) & (vb > 1e-12 * np.maximum(sbb, 1e-300))
-            r = np.where(ok, cov / np.sqrt(np.where(ok, va * vb, 1.0)), 0.0)
-        ra = ranks[a_cols][:, None]
-        rb = ranks[b_cols][None, :]
-        hit = ok & (np.abs(r) > threshold) & (ra < rb)
-        ia, ib = np.nonzero(hit)
-        return pd.DataFrame({"site_i": names[a_cols][ia], "site_j": names[b_cols][ib],
-                             "abs_r": np.minimum(np.abs(r[ia, ib]), 1.0)})
-    return per_block_pair
-
-
-def correlated_pairs(cells: DataFrame, ranked: DataFrame, n_samples: int, threshold: float = 0.95,
-                     block_size: int | None = None) -> DataFrame:
-    """Pairs of ranked sites (rank_i < rank_j) whose Pearson |r| over shared samples exceeds threshold.
-
-    Sites are cut into blocks of consecutive ranks; each cell is sent to every block pair its
-    block takes part in, and one task per block pair computes the pairwise-complete sums
-    (counts, sums, squares and cross products) as six matrix products, emitting only the hits.
-    No pair of cells is ever materialised, and a task holds at most two blocks of sites.
-    """
-    n_sites = ranked.count()
-    size = block_size or block_size_for(n_samples, n_sites)
-    n_blocks = max(1, math.ceil(n_sites / size))
-    sites = F.broadcast(ranked.select("ilmn_id", "rank"))  # bounded by the top-k that produced it
-    tagged = (cells.filter(F.col("beta").isNotNull()).select("sample_title", "ilmn_id", "beta")
-              .join(sites, "ilmn_id", "inner")
-              .withColumn("block", F.floor((F.col("rank") - 1) / size).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-              .withColumn("lo", F.least("block", "other"))
-              .withColumn("hi", F.greatest("block", "other"))
-              .drop("other"))
-    parts = work_partitions(cells.sparkSession, n_blocks * (n_blocks + 1) // 2)
-    return (tagged.repartition(parts, "lo", "hi")
-            .groupBy("lo", "hi").applyInPandas(_pair_kernel(threshold), _PAIR_SCHEMA))
-
-
 def prune_correlated(ranked: DataFrame, pairs: DataFrame) -> DataFrame:
     """Drop every site that is ``site_j`` of some pair (not greedy: a dropped partner still counts)."""
     dropped = pairs.select(F.col("site_j").alias("ilmn_id")).distinct()

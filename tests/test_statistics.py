@@ -115,8 +115,8 @@ def _brute_pairs(sites: dict, order: list, threshold: float):
     return hits
 
 
-@pytest.mark.parametrize("block_size", [1, 2, 3, 50])
-def test_correlated_pairs_equal_brute_force(spark, block_size):
+@pytest.mark.parametrize(("sites", "samples", "run"), [(1, 1000, 64), (2, 9, 1), (3, 4, 2), (50, 5, 3)])
+def test_correlated_pairs_equal_brute_force(spark, sites, samples, run):
     rng = np.random.default_rng(7)
     n = 12
     base = {f"x{i}": [float(v) for v in rng.uniform(0.1, 0.9, n)] for i in range(6)}
@@ -129,7 +129,7 @@ def test_correlated_pairs_equal_brute_force(spark, block_size):
     order = [f"x{i}" for i in range(9)]
     ranked = spark.createDataFrame([(s, i + 1) for i, s in enumerate(order)], "ilmn_id string, rank int")
     got = {(r["site_i"], r["site_j"]): r["abs_r"] for r in
-           sel.correlated_pairs(cells, ranked, n, threshold=0.5, block_size=block_size).collect()}
+           sel.correlated_pairs(cells, ranked, n, threshold=0.5, sites=sites, samples=samples, run=run).collect()}
     want = _brute_pairs(base, order, 0.5)
     assert set(got) == set(want)
     for key, r in want.items():
