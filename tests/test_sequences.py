@@ -207,6 +207,27 @@ def test_lookup_kinds(spark):
     assert out[8] == ("term", "QX1.2", 4)
 
 
+def test_lookup_terms_equal_a_plain_search(spark):
+    rng = random.Random(2)
+    texts = ["".join(rng.choice("aabcé (") for _ in range(rng.randint(0, 12))) for _ in range(80)]
+    cat = spark.createDataFrame([(f"s{i:02d}", text.upper() if i % 2 else text, "", False) for i, text in enumerate(texts)], CATALOG)
+    terms = ["", "a", "aa", "aab", "aabc", "É", "zzz", "bcéa", "a (a", "(((((", *(text[1:7] for text in texts[:20])] + ["aabc"] * 30
+    req = spark.createDataFrame([(i, None, term, None, None) for i, term in enumerate(terms)],
+                                "request_id bigint, accession string, term string, gene string, organism string")
+    found = {r["request_id"]: (r["seq_id"], r["n_matches"]) for r in lookup.sequence_lookup(req, cat).collect()}
+    for i, term in enumerate(terms):
+        hits = [f"s{k:02d}" for k, text in enumerate(texts) if term.lower() in text]
+        assert found[i] == (min(hits, default=None), len(hits))
+
+
+def test_dot_plot_of_a_repetitive_sequence(spark):
+    seqs = {"A": "A" * 700 + "CAT", "B": "TA" * 300}
+    cat = spark.createDataFrame([(k, k, v, False) for k, v in seqs.items()], CATALOG)
+    pairs = spark.createDataFrame([(1, "A", "B")], "pair_id bigint, seq_id_a string, seq_id_b string")
+    found = [tuple(r) for r in dotplot.dot_plot_matches(pairs, cat, 5, 3).select("i", "j", "matches").collect()]
+    assert sorted(found) == sorted(_brute_dots(seqs["A"], seqs["B"], 5, 3))
+
+
 def test_checkpointed_traceback_equals_full_pointers(monkeypatch):
     import betaweave.functions.align_kernel as kernel
 
