@@ -25,6 +25,8 @@ from betaweave.llm.word_tables import WordTable, spread
 
 BLANK = "▁"
 _NONE = np.iinfo(np.int32).max
+# Words that a worker remembers: fewer than the default, as merging a word anew costs little.
+_TABLE_BYTES = 40_000_000
 
 
 def _utf8(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +79,7 @@ class PieceModel:
         self._shown = np.frombuffer(b"".join(shown), np.uint8)
         self._shown_sizes = np.array([len(x) for x in shown])
         self._shown_starts = np.cumsum(self._shown_sizes) - self._shown_sizes
-        self._table = WordTable(self._cut, self.merge)
+        self._table = WordTable(self._cut, self.merge, _TABLE_BYTES)
 
     def _cut(self, text: str) -> list[str]:
         return re.findall(f"{BLANK}*[^{BLANK}]+|{BLANK}+", self.processor.normalize(text))

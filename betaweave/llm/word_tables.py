@@ -11,8 +11,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 
-# Distinct words a worker remembers before it starts afresh; bounds its memory, not its results.
-MOST_WORDS = 400_000
+# Bytes of distinct words that a worker remembers before it starts afresh; bounds its memory, not its results.
+MOST_BYTES = 160_000_000
+# What a word takes besides its characters: its entry, its number, the headers of both, and its ids.
+_WORD_BYTES = 350
 # Characters handled at once.
 SLICE_CHARS = 1_000_000
 
@@ -41,21 +43,24 @@ class WordTable:
         self,
         cut: Callable[[str], list[str]],
         encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
+        most_bytes: int = MOST_BYTES,
     ):
-        self._cut, self._encode_words = cut, encode_words
+        self._cut, self._encode_words, self._most_bytes = cut, encode_words, most_bytes
         self._forget()
 
     def _forget(self) -> None:
-        self._numbers = _Numbered()
+        self._numbers, self._bytes = _Numbered(), 0
         self._ids, self._lengths = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def _encode_slice(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._numbers) > MOST_WORDS:
+        if self._bytes > self._most_bytes:
             self._forget()
         known = len(self._numbers)
         words = [np.fromiter(map(self._numbers.__getitem__, self._cut(text)), np.int64) for text in texts]
         if len(self._numbers) > known:
-            ids, lengths = self._encode_words(list(self._numbers)[known:])
+            new = list(self._numbers)[known:]
+            ids, lengths = self._encode_words(new)
+            self._bytes += sum(map(len, new)) + _WORD_BYTES * len(new)
             self._ids, self._lengths = np.concatenate([self._ids, ids]), np.concatenate([self._lengths, lengths])
         starts = np.cumsum(self._lengths) - self._lengths
         flat = np.concatenate(words)
