@@ -2,16 +2,18 @@
 
 A scores table has columns (model, sample_title, label, probability, prediction); any number of
 models and folds are evaluated in one job. Curves and areas are exact: rows are first collapsed
-to one row per (model, distinct score) with the count of each label, so the windows that take
-running sums see at most one row per distinct score, never the samples themselves.
+to one row per (model, distinct score) with the count of each label, and the running counts
+along the scores are taken in ranges, so one model's scores are spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from betaweave.functions.labels import class_name
+from betaweave.operators.running import running_totals
+from betaweave.session import stable
 
 
 def confusion_matrix(scores: DataFrame) -> DataFrame:
@@ -47,69 +49,53 @@ def classification_metrics(confusion: DataFrame) -> DataFrame:
 
 
 def score_counts(scores: DataFrame) -> DataFrame:
-    """One row per model and distinct probability with the number of rows of each label,
-    plus running counts from the highest score down (inclusive) and the class totals."""
+    """One row per model and distinct probability: how many rows of each label have it (``pos``, ``neg``),
+    and how many have it or a higher one (``tp``, ``fp``); ``step`` numbers the scores of a model from the highest."""
     per_score = scores.groupBy("model", "probability").agg(
         F.count_if(F.col("label") == 1).cast("bigint").alias("pos"),
         F.count_if(F.col("label") == 0).cast("bigint").alias("neg"))
-    down = Window.partitionBy("model").orderBy(F.col("probability").desc()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("model")
-    return (per_score
-            .withColumn("tp", F.sum("pos").over(down))
-            .withColumn("fp", F.sum("neg").over(down))
-            .withColumn("n_pos", F.sum("pos").over(whole))
-            .withColumn("n_neg", F.sum("neg").over(whole))
-            .withColumn("step", F.row_number().over(Window.partitionBy("model").orderBy(F.col("probability").desc()))))
+    return running_totals(per_score, "model", [F.desc("probability")], {"tp": F.col("pos"), "fp": F.col("neg"), "step": F.lit(1)})
 
 
 def roc_auc(scores: DataFrame) -> DataFrame:
     """Exact area under the ROC curve; a tie between a positive and a negative counts one half."""
-    counts = score_counts(scores)
-    above = F.col("tp") - F.col("pos")
-    return (counts.groupBy("model")
-            .agg(F.sum(F.col("neg") * (above + F.col("pos") * 0.5)).alias("_pairs"),
-                 F.first("n_pos").alias("_p"), F.first("n_neg").alias("_n"))
-            .select("model", F.when((F.col("_p") == 0) | (F.col("_n") == 0), F.lit(None).cast("double"))
-                    .otherwise(F.col("_pairs") / (F.col("_p") * F.col("_n"))).alias("auc")))
+    pairs = F.sum(F.col("neg") * (F.col("tp") - F.col("pos") * 0.5))
+    return score_counts(scores).groupBy("model").agg(
+        F.try_divide(pairs, F.max("tp").cast("double") * F.max("fp")).alias("auc"))
 
 
 def average_precision(scores: DataFrame) -> DataFrame:
     """Step sum of precision over recall increments, thresholds from high to low."""
-    counts = score_counts(scores)
-    term = F.col("pos") / F.col("n_pos") * (F.col("tp") / (F.col("tp") + F.col("fp")))
-    return (counts.groupBy("model").agg(F.sum(F.when(F.col("n_pos") > 0, term)).alias("_ap"),
-                                        F.first("n_pos").alias("_p"))
-            .select("model", F.when(F.col("_p") == 0, F.lit(None).cast("double"))
-                    .otherwise(F.col("_ap")).alias("ap")))
+    gained = F.sum(F.col("pos") * F.try_divide(F.col("tp").cast("double"), F.col("tp") + F.col("fp")))
+    return score_counts(scores).groupBy("model").agg(F.try_divide(gained, F.max("tp").cast("double")).alias("ap"))
+
+
+def _class_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("model").agg(F.max("tp").alias("n_pos"), F.max("fp").alias("n_neg"))
 
 
 def roc_curve(scores: DataFrame, drop_intermediate: bool = True) -> DataFrame:
     """ROC points per model at each distinct score, collinear interior points dropped, (0, 0) first."""
-    counts = score_counts(scores)
-    order = Window.partitionBy("model").orderBy("step")
-    last = F.max("step").over(Window.partitionBy("model"))
-    d2_fp = F.lead("fp").over(order) - 2 * F.col("fp") + F.coalesce(F.lag("fp").over(order), F.lit(0))
-    d2_tp = F.lead("tp").over(order) - 2 * F.col("tp") + F.coalesce(F.lag("tp").over(order), F.lit(0))
-    points = counts.withColumn("_last", last).withColumn("_d2fp", d2_fp).withColumn("_d2tp", d2_tp)
+    counts = stable(score_counts(scores))
     if drop_intermediate:
-        keep = (F.col("step") == 1) | (F.col("step") == F.col("_last")) | (F.col("_d2fp") != 0) | (F.col("_d2tp") != 0)
-        points = points.filter(keep)
-    kept = points.select("model", "step", F.col("probability").alias("threshold"), "fp", "tp", "n_pos", "n_neg")
-    origin = (counts.filter(F.col("step") == 1)
-              .select("model", F.lit(0).alias("step"), F.lit(None).cast("double").alias("threshold"),
-                      F.lit(0).cast("bigint").alias("fp"), F.lit(0).cast("bigint").alias("tp"), "n_pos", "n_neg"))
-    allp = kept.unionByName(origin)
-    number = F.row_number().over(Window.partitionBy("model").orderBy("step")) - 1
-    return allp.select(
-        "model", number.cast("int").alias("point_no"), "threshold",
+        # A point lies on a line with its neighbours if the next score adds the same counts.
+        following = counts.select("model", (F.col("step") - 1).alias("step"), F.col("pos").alias("next_pos"), F.col("neg").alias("next_neg"))
+        counts = counts.join(following, ["model", "step"], "left").filter(
+            (F.col("step") == 1) | F.col("next_pos").isNull() | (F.col("next_pos") != F.col("pos")) | (F.col("next_neg") != F.col("neg")))
+    points = counts.select("model", F.col("probability").alias("threshold"), "tp", "fp")
+    origin = points.select("model").distinct().select("model", F.lit(None).cast("double").alias("threshold"),
+                                                      F.lit(0).cast("bigint").alias("tp"), F.lit(0).cast("bigint").alias("fp"))
+    points = running_totals(points.unionByName(origin), "model", [F.desc_nulls_first("threshold")], {"point_no": F.lit(1)})
+    return points.join(_class_totals(points), "model").select(
+        "model", (F.col("point_no") - 1).cast("int").alias("point_no"), "threshold",
         F.try_divide(F.col("fp").cast("double"), F.col("n_neg")).alias("fpr"),
         F.try_divide(F.col("tp").cast("double"), F.col("n_pos")).alias("tpr"))
 
 
 def pr_curve(scores: DataFrame) -> DataFrame:
     """Precision and recall per model at each distinct score, plus the start point (recall 0, precision 1)."""
-    counts = score_counts(scores)
+    counts = stable(score_counts(scores))
+    counts = counts.join(_class_totals(counts), "model")
     points = counts.select("model", F.col("probability").alias("threshold"),
                            (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
                            F.try_divide(F.col("tp").cast("double"), F.col("n_pos")).alias("recall"))

@@ -3,16 +3,18 @@
 Randomness is a hash of (seed, sample title), so a sample's draw does not depend on how the
 rows are partitioned, and the same seed and input always give the same result. Sizes are exact:
 per-class quotas are computed from class counts (a handful of numbers) and samples are ranked
-within their class by hash. The ranking windows see one row per sample of one class.
+within their class by hash, in ranges that keep a large class spread over many tasks.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from betaweave.operators.running import running_totals
+
 
 def seeded_hash(key: Column, seed: int) -> Column:
     """A stable pseudo-random order key for a row."""
@@ -35,8 +37,8 @@ def test_quotas(class_sizes: dict[int, int], test_size: float) -> dict[int, int]
 
 
 def _class_rank(samples: DataFrame, seed: int) -> DataFrame:
-    order = Window.partitionBy("label").orderBy(seeded_hash(F.col("sample_title"), seed), F.col("sample_title"))
-    return samples.withColumn("_rank", F.row_number().over(order) - 1)
+    order = [seeded_hash(F.col("sample_title"), seed), F.col("sample_title")]
+    return running_totals(samples, "label", order, {"_rank": F.lit(1)}).withColumn("_rank", F.col("_rank") - 1)
 
 
 def stratified_split(samples: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:

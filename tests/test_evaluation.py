@@ -78,6 +78,23 @@ def test_curves_and_areas_equal_brute_force_with_ties(spark, seed):
     assert [(r["precision"], r["recall"]) for r in pr if r["threshold"] is None] == [(1.0, 0.0)]
 
 
+def test_curves_do_not_depend_on_how_a_model_is_spread(spark):
+    rows = [("m", f"s{i}", int((i * 7919) % 13 < 6), ((i * 31) % 400) / 400, 1) for i in range(3000)]
+    scores = spark.createDataFrame(rows, "model string, sample_title string, label int, probability double, prediction int")
+    found = []
+    before = {name: spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        for parts in (1, 23):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            found.append([sorted(map(tuple, job(scores).collect()), key=repr) for job in (ev.roc_auc, ev.average_precision, ev.roc_curve, ev.pr_curve)])
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert found[0][2:] == found[1][2:]
+    assert [r[0][1] for r in found[0][:2]] == pytest.approx([r[0][1] for r in found[1][:2]])
+
+
 def test_auc_null_without_both_classes(spark):
     assert ev.roc_auc(scores_of(spark, "m", [1, 1], [.2, .3])).first()["auc"] is None
 
