@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +17,12 @@ from betaweave.functions.labels import nan_to_null
 from betaweave.operators import evaluation as ev
 from betaweave.operators import models as md
 from betaweave.operators import sampling as smp
+from betaweave.operators import selection as sel
 from betaweave.operators.cells import dense_rows
 from betaweave.operators.design import design_matrix as build_design
 from betaweave.operators.design import feature_manifest, fit_scaler, scale_features
 from betaweave.operators.models import training_data
+from betaweave.operators.random_trees import grow_trees
 from betaweave.plans import study
 from betaweave.session import job_folder, stable
 from betaweave.sources.tables import read_table
@@ -392,37 +395,28 @@ def predict_samples(spark: SparkSession, tables_dir: str, out_dir: str | None =
 # ---------------------------------------------------------------------------------------------
 # Tree-importance selection
 
-def _tree_select(spark: SparkSession, design: DataFrame, manifest: DataFrame, n_trees: int, max_depth: int,
-                 seed: int = 42) -> DataFrame:
-    forest = md.fit_forest(design, n_trees=n_trees, max_depth=max_depth, min_instances=1, seed=seed,
-                           bootstrap=False, feature_subset="sqrt")
-    imp = md.tree_importance(spark, forest, manifest, "trees").drop("model")
-    median = imp.agg(F.percentile("importance", 0.5)).first()[0]
-    return imp.withColumn("selected", F.col("importance") >= F.lit(median))
+def _tree_select(design: DataFrame, manifest: DataFrame, n_trees: int) -> DataFrame:
+    _, importance = grow_trees(design, n_trees)
+    kept = np.flatnonzero(importance >= np.median(importance)) if len(importance) else []
+    rows = design.sparkSession.createDataFrame([(int(i), float(importance[i])) for i in kept], "feature_idx int, importance double")
+    return manifest.join(rows, "feature_idx").select("ilmn_id", "importance")
 
 
-def select_by_trees(spark: SparkSession, tables_dir: str, n_trees: int = 400, max_depth: int = 30) -> DataFrame:
-    """Impurity importance of unbootstrapped random trees over the selected-site design; keeps the
-    sites at or above the median importance (``selected``). Trees grow to MLlib's greatest depth, 30."""
+def select_by_trees(spark: SparkSession, tables_dir: str, n_trees: int = 400) -> DataFrame:
+    """The selected sites whose importance in extremely randomised trees is at least the median."""
     inputs = DesignInputs(spark, tables_dir)
-    return _tree_select(spark, inputs.design, inputs.manifest, n_trees, max_depth)
+    return _tree_select(inputs.design, inputs.manifest, n_trees)
 
 
-def tree_cascade(spark: SparkSession, tables_dir: str, k: int = 10_000, n_trees: int = 1000,
-                 max_depth: int = 30) -> DataFrame:
-    """Non-constant sites (population variance above 0), the best ``k`` by F, then tree importance.
-
-    One row per site reaching the F cut: its F, importance and whether the trees keep it.
-    """
-    from betaweave.operators import selection as sel
-
+def tree_cascade(spark: SparkSession, tables_dir: str, k: int = 10_000, n_trees: int = 1000) -> DataFrame:
+    """Non-constant sites (population variance above 0), of these the best ``k`` by F, of these the ones that
+    extremely randomised trees find at least as important as the median."""
     cells = stable(study.labelled_cells(spark, tables_dir))
     moments = sel.site_moments(cells).filter(F.col("var_pop") > 0)
     best = stable(sel.top_ranked(sel.with_f_score(moments), sel.by_f_desc(), k).select("ilmn_id", "f_score"))
     manifest = stable(feature_manifest(best))
-    design = stable(build_design(cells, manifest))
-    picked = _tree_select(spark, design, manifest, n_trees, max_depth)
-    return best.join(picked, "ilmn_id").select("ilmn_id", "f_score", "importance", "selected")
+    picked = _tree_select(stable(build_design(cells, manifest)), manifest, n_trees)
+    return best.join(picked, "ilmn_id").select("ilmn_id", "f_score", "importance")
 
 
 # ---------------------------------------------------------------------------------------------
