@@ -40,9 +40,7 @@ CELLS_PER_TRAINING_PARTITION = 5_000_000
 
 def training_data(data: DataFrame, n_rows: int, width: int) -> DataFrame:
     """The training rows in as many partitions as their size needs, cached for the iterations."""
-    parts = max(1, min(data.sparkSession.sparkContext.defaultParallelism,
-                       (n_rows * max(width, 1)) // CELLS_PER_TRAINING_PARTITION + 1))
-    return data.repartition(parts).cache()
+    return data.repartition(n_rows * max(width, 1) // CELLS_PER_TRAINING_PARTITION + 1).cache()
 
 
 def dot(features, weights: list[float], intercept: float):

@@ -21,6 +21,7 @@ from betaweave.operators import selection as sel
 from betaweave.operators.cells import dense_rows
 from betaweave.operators.design import design_matrix as build_design
 from betaweave.operators.design import feature_manifest, fit_scaler, scale_features
+from betaweave.operators.matrix import sample_columns
 from betaweave.operators.models import training_data
 from betaweave.operators.random_trees import grow_trees
 from betaweave.plans import study
@@ -104,7 +105,7 @@ def external_validation(spark: SparkSession, tables_dir: str, out_dir: str | Non
     matrix = read_table(spark, tables_dir, "series_matrix")
     labelled = study.sample_sheet(spark, tables_dir).filter("label IS NOT NULL").select("sample_title", "label")
     # At most one title for each column of the matrix.
-    unseen = labelled.join(inputs.design, "sample_title", "left_anti").filter(F.col("sample_title").isin(matrix.columns[1:])).collect()
+    unseen = labelled.join(inputs.design, "sample_title", "left_anti").filter(F.col("sample_title").isin(sample_columns(matrix))).collect()
     cells = F.array(*[F.struct(F.lit(r["sample_title"]).alias("sample_title"), F.lit(r["label"]).alias("label"),
                                nan_to_null(F.col(f"`{r['sample_title']}`")).alias("beta")) for r in unseen])
     samples = spark.createDataFrame(unseen, "sample_title string, label int")
@@ -197,16 +198,14 @@ def kmeans_elbow(spark: SparkSession, tables_dir: str, n_init: int = 10) -> Data
 # ---------------------------------------------------------------------------------------------
 # Cross-validation, tuning and the whole flows
 
-def _scores_for(name: str, inputs_train: DataFrame, holdout: DataFrame, manifest: DataFrame) -> DataFrame:
-    if name == "logistic":
-        model = md.fit_logistic(inputs_train, manifest)
-        return model.score(holdout)
-    if name == "svm":
-        # Calibration would not change the order of the scores, nor the class that a margin's sign gives.
-        return md.fit_margins("svm", inputs_train, manifest).score(holdout)
+def _fitted(name: str, train: DataFrame, manifest: DataFrame):
+    """A fitted classifier and a function that scores rows with it."""
     if name == "forest":
-        return md.tree_scores(md.fit_forest(inputs_train), holdout, name).drop("model")
-    raise ValueError(f"unknown classifier {name!r}")
+        forest = md.fit_forest(train)
+        return forest, lambda rows: md.tree_scores(forest, rows, name).drop("model")
+    # For the SVM, calibration would not change the order of the scores, nor the class that a margin's sign gives.
+    model = md.fit_logistic(train, manifest) if name == "logistic" else md.fit_margins(name, train, manifest)
+    return model, model.score
 
 
 def cross_validated_scores(train: DataFrame, manifest: DataFrame, names=("logistic", "forest", "svm"), k: int = 5,
@@ -225,7 +224,7 @@ def cross_validated_scores(train: DataFrame, manifest: DataFrame, names=("logist
         fold, name = task
         fit_rows = train.join(folds.filter(F.col("fold") != fold).select("sample_title"), "sample_title")
         held = train.join(folds.filter(F.col("fold") == fold).select("sample_title"), "sample_title")
-        scores = _scores_for(name, fit_rows, held, manifest)
+        scores = _fitted(name, fit_rows, manifest)[1](held)
         # Materialise the held-out scores while the fit's cached inputs are still in use.
         return stable(scores.select(F.lit(f"{name}#{fold}").alias("model"), "sample_title", "label",
                                     "probability", "prediction"))
@@ -258,8 +257,8 @@ def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 GRIDS = {
     # classifier: (metric, folds, settings)
     "logistic": ("accuracy", 5, [{"regParam": r} for r in (0.001, 0.01, 0.1)]),
-    "forest": ("f1", 5, [{"numTrees": t, "maxDepth": d} for t in (50, 100) for d in (5, 10)]),
-    "boosted": ("auc", 5, [{"maxIter": m, "maxDepth": 3, "stepSize": 0.3} for m in (20, 50)]),
+    "forest": ("f1", 10, [{"numTrees": t, "maxDepth": d} for t in (50, 100) for d in (5, 10)]),
+    "boosted": ("auc", 10, [{"maxIter": m, "maxDepth": 3, "stepSize": 0.3} for m in (20, 50)]),
 }
 
 
@@ -347,19 +346,15 @@ def grid_search(spark: SparkSession, tables_dir: str, grids: dict | None = None,
 def train_evaluate_models(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split, fit logistic, forest and SVM, cross-validate, and tabulate train and test metrics per model."""
     inputs = DesignInputs(spark, tables_dir)
-    train, test = inputs.part("train"), inputs.part("test")
+    train = inputs.part("train")
     cv = cv_summary(cross_validated_scores(train, inputs.manifest))
-    parts_train, parts_test = [], []
-    for name in ("logistic", "forest", "svm"):
-        for rows, parts in ((train, parts_train), (test, parts_test)):
-            s = _scores_for(name, train, rows, inputs.manifest)
-            parts.append(s.select(F.lit(name).alias("model"), "sample_title", "label", "probability", "prediction"))
-    def union(parts):
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-    train_scores, test_scores = union(parts_train), union(parts_test)
+    fitted = {name: _fitted(name, train, inputs.manifest) for name in ("logistic", "forest", "svm")}
+    scores = None
+    for name, (_, score) in fitted.items():
+        rows = score(inputs.design).select(F.lit(name).alias("model"), "sample_title", "label", "probability", "prediction")
+        scores = rows if scores is None else scores.unionByName(rows)
+    scores = stable(scores.join(inputs.split.select("sample_title", "split"), "sample_title"))
+    train_scores, test_scores = (scores.filter(F.col("split") == name) for name in ("train", "test"))
     train_m = ev.classification_metrics(ev.confusion_matrix(train_scores)).select("model", F.col("accuracy").alias("train_accuracy"))
     test_m = ev.classification_metrics(ev.confusion_matrix(test_scores)).select(
         "model", F.col("accuracy").alias("test_accuracy"), F.col("precision").alias("test_precision"),
@@ -369,7 +364,7 @@ def train_evaluate_models(spark: SparkSession, tables_dir: str, out_dir: str | N
              .join(test_auc, "model"))
     folder = job_folder(spark, "train_evaluate_models", out_dir)
     table.coalesce(1).write.option("header", "true").csv(os.path.join(folder, "model_performance"))
-    _fit_logistic(inputs).save(spark, os.path.join(folder, "logistic_model"))
+    fitted["logistic"][0].save(spark, os.path.join(folder, "logistic_model"))
     return table
 
 
