@@ -127,10 +127,12 @@ def train_network(x: np.ndarray, y: np.ndarray, fit: Fit) -> tuple[np.ndarray, n
 
 
 def best_temperature(logits: np.ndarray, y: np.ndarray) -> float:
-    """The temperature with the least log loss, between 0.1 and 10."""
+    """The temperature with the least log loss, between 0.1 and 10; 1 without samples."""
+    if not len(y):
+        return 1.0
     choices = np.geomspace(0.1, 10, 81)
     loss = [np.mean(np.logaddexp(0, logits / t) - y * logits / t) for t in choices]
-    return float(choices[int(np.argmin(loss))]) if len(y) else 1.0
+    return float(choices[int(np.argmin(loss))])
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, fit: Fit = Fit()) -> QualityModel:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections.abc import Iterator
 
@@ -46,7 +47,7 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     """
     root = checkpoint_dir(spark)
     if root is None:
-        if not spark.sparkContext.master.startswith("local["):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="betaweave-")
     return run_folder(root, name)

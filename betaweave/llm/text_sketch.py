@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 # Cells in each part of a fingerprint, and of the tables tried after it.
 WIDTH = 8
-RETRY_WIDTHS = (12, 24, 48, 96)
+RETRY_WIDTHS = (9, 18, 36, 96)
 # Digests of both versions that one of the later tables takes, on average.
 _LOAD = 16
-_ROUNDS = 12
+_ROUNDS = 8
 
 # Where a line or a sentence ends.
 _END = r"\n|(?<=[.!?…؟।])\s+|(?<=[。！？])"
@@ -61,9 +61,9 @@ def passage_digests(text: Column) -> Column:
 
 
 def _entry(digest: Column, n: Column, width: int) -> Column:
-    """A digest to add ``n`` times, with its checksum and its cell in each part."""
-    slots = [F.pmod(F.shiftrightunsigned(digest, 19 * part), F.lit(width)).cast("int") for part in range(3)]
-    return F.struct(n.alias("n"), digest.alias("digest"), F.xxhash64(digest).alias("check"), F.array(*slots).alias("slots"))
+    """A digest to add ``n`` times, with its checksum and the number of its cell in each part."""
+    places = [F.pmod(F.shiftrightunsigned(digest, 19 * part), F.lit(width)).cast("int") + part * width for part in range(3)]
+    return F.struct(n.alias("n"), digest.alias("digest"), F.xxhash64(digest).alias("check"), F.array(*places).alias("places"))
 
 
 def _add(cell: Column, entry: Column, n: Column) -> Column:
@@ -74,17 +74,12 @@ def _add(cell: Column, entry: Column, n: Column) -> Column:
     )
 
 
-def _slot_of(i: Column, width: int) -> tuple[Column, Column]:
-    return F.floor(i / width).cast("int"), i % width
-
-
 def sketch(digests: Column, width: int = WIDTH) -> Column:
     """The table of an array of distinct digests, as an array of cells ``n, digest, check``."""
     zero = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("digest"), F.lit(0).cast("long").alias("check"))
 
     def cell(entries: Column, i: Column) -> Column:
-        part, slot = _slot_of(i, width)
-        inside = F.filter(entries, lambda entry: entry["slots"][part] == slot)
+        inside = F.filter(entries, lambda entry: F.array_contains(entry["places"], i))
         return F.aggregate(inside, zero, lambda total, entry: _add(total, entry, entry["n"]))
 
     entries = F.transform(digests, lambda digest: _entry(digest, F.lit(1), width))
@@ -110,8 +105,7 @@ def peel(difference: Column, width: int = WIDTH) -> Column:
         singles = F.array_distinct(F.transform(F.filter(state["cells"], single), lambda c: _entry(c["digest"], c["n"], width)))
 
         def without(found: Column, cell: Column, i: Column) -> Column:
-            part, slot = _slot_of(i, width)
-            inside = F.filter(found, lambda entry: entry["slots"][part] == slot)
+            inside = F.filter(found, lambda entry: F.array_contains(entry["places"], i))
             return F.aggregate(inside, cell, lambda total, entry: _add(total, entry, -entry["n"]))
 
         return _let(singles, lambda found: F.when(F.size(found) == 0, state).otherwise(F.struct(
@@ -126,15 +120,14 @@ def peel(difference: Column, width: int = WIDTH) -> Column:
 
 def _compare_larger(digests: Column, other: Column) -> Column:
     """Differing digests by way of larger tables, each tried with more cells until it can be peeled."""
-    tables = F.ceil((F.size(digests) + F.size(other)) / _LOAD).cast("int")
-
-    def one(table: Column) -> Column:
+    def one(table: Column, tables: Column) -> Column:
         own = lambda side: F.filter(side, lambda digest: F.pmod(F.shiftrightunsigned(digest, 43), tables) == table)
         pair = F.struct(own(digests).alias("a"), own(other).alias("b"))
         tries = lambda p: [peel(subtract(sketch(p["a"], width), sketch(p["b"], width)), width) for width in RETRY_WIDTHS]
         return _let(pair, lambda p: F.coalesce(*tries(p), F.array_union(F.array_except(p["a"], p["b"]), F.array_except(p["b"], p["a"]))))
 
-    return F.flatten(F.transform(F.sequence(F.lit(0), tables - 1), one))
+    tables = F.ceil((F.size(digests) + F.size(other)) / _LOAD).cast("int")
+    return _let(tables, lambda n: F.flatten(F.transform(F.sequence(F.lit(0), n - 1), lambda table: one(table, n))))
 
 
 def differing_digests(digests: Column, table: Column, other_digests: Column, other_table: Column) -> Column:
@@ -151,3 +144,13 @@ def likeness(digests: Column, table: Column, other_digests: Column, other_table:
     both = F.size(digests) + F.size(other_digests)
     apart = F.size(differing_digests(digests, table, other_digests, other_table))
     return F.when(both == 0, F.lit(1.0)).otherwise(_let(apart, lambda n: (both - n) / (both + n)))
+
+
+def version(text: Column) -> Column:
+    """What comparisons need of a text: ``digests`` of its passages and their ``table``."""
+    return _let(passage_digests(text), lambda digests: F.struct(digests.alias("digests"), sketch(digests).alias("table")))
+
+
+def alike(version: Column, other: Column) -> Column:
+    """Likeness of two texts, from 0 to 1, by what ``version`` gives for them."""
+    return likeness(version["digests"], version["table"], other["digests"], other["table"])
