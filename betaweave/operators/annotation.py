@@ -61,6 +61,31 @@ def current_rows(manifest: DataFrame) -> DataFrame:
     return manifest.filter(~F.col("genome_build").eqNullSafe("36"))
 
 
+def site_places(manifest: DataFrame) -> DataFrame:
+    """Chromosome and position of each site: its smallest position on a current row that has both."""
+    placed = current_rows(manifest).filter(F.col("chr").isNotNull() & F.col("mapinfo").isNotNull())
+    return placed.groupBy("ilmn_id").agg(F.min(F.struct("mapinfo", "chr")).alias("at")).select("ilmn_id", "at.chr", "at.mapinfo")
+
+
+def methylated_regions(sites: DataFrame, manifest: DataFrame, max_gap: int = 1_000_000, alpha: float = 0.05) -> DataFrame:
+    """Runs of two or more neighbouring sites that all differ between the classes in the same direction.
+
+    ``sites`` is the result of ``differential_methylation``. Neighbours are at most ``max_gap`` apart, and any other tested
+    site between them ends the run. A chromosome's sites are ordered in one task: their number is set by the array.
+    """
+    tested = sites.filter(F.col("p_value").isNotNull()).join(site_places(manifest), "ilmn_id")
+    shift = F.when(F.col("p_value") < alpha, F.signum("delta")).otherwise(0)
+    along = Window.partitionBy("chr").orderBy("mapinfo", "ilmn_id")
+    near = F.col("mapinfo") - F.lag("mapinfo").over(along) <= max_gap
+    follows = near & (F.col("shift") != 0) & (F.lag("shift").over(along) == F.col("shift"))
+    runs = tested.withColumn("shift", shift).withColumn("begins", F.when(follows, 0).otherwise(1)).withColumn("run", F.sum("begins").over(along))
+    regions = runs.filter("shift != 0").groupBy("chr", "run").agg(
+        F.min_by("ilmn_id", F.struct("mapinfo", "ilmn_id")).alias("first_site"), F.min("mapinfo").cast("bigint").alias("region_start"),
+        F.max("mapinfo").cast("bigint").alias("region_end"), F.count("*").alias("n_sites"), F.avg("delta").alias("mean_delta"),
+        F.min("p_value").alias("min_p_value"))
+    return regions.filter("n_sites > 1").select("first_site", "chr", "region_start", "region_end", "n_sites", "mean_delta", "min_p_value")
+
+
 def gene_names() -> Column:
     """The distinct gene names of a manifest row; empty for a row between genes."""
     names = F.array_distinct(F.filter(F.split("ucsc_refgene_name", ";"), lambda name: name != ""))

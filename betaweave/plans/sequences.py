@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from betaweave.operators import lookup
+from betaweave.operators import islands, lookup
 from betaweave.operators import proteins as prot_ops
 from betaweave.operators import sequences as seq_ops
 from betaweave.session import job_folder, stable
@@ -62,6 +62,11 @@ def longest_orfs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seq_ops.longest_orfs(catalog(spark, tables_dir))
 
 
+def cpg_islands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of every nucleotide sequence that are rich in C and G and keep their CpG pairs."""
+    return islands.cpg_islands(catalog(spark, tables_dir))
+
+
 def back_translate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seq_ops.back_translate(catalog(spark, tables_dir))
 

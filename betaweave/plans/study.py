@@ -168,3 +168,8 @@ def site_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def biomarker_genes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The genes of every significant site, or the nearest ones."""
     return annotation.site_genes(stable(select_significant(spark, tables_dir)), manifest(spark, tables_dir))
+
+
+def methylated_regions(spark: SparkSession, tables_dir: str, max_gap: int = 1_000_000) -> DataFrame:
+    """Runs of neighbouring sites that all shift the same way between cases and controls."""
+    return annotation.methylated_regions(differential_methylation(spark, tables_dir), manifest(spark, tables_dir), max_gap)
