@@ -34,17 +34,17 @@ def site_means(cells: DataFrame, manifest_rows: list) -> np.ndarray:
     return np.array([np.nan if means.get(i) is None else means[i] for i in ids], dtype=float)
 
 
-def design_matrix(cells: DataFrame, manifest: DataFrame) -> DataFrame:
+def design_matrix(cells: DataFrame, manifest: DataFrame, measured: DataFrame | None = None) -> DataFrame:
     """(sample_title, label, features, n_filled): one row per sample, features in manifest order.
 
     Samples without a cell at any of the manifest's sites have a row too.
 
-    A missing or absent cell takes its site's mean over all the samples of ``cells``; a site
-    with no value at all stays null. ``n_filled`` counts the features that were filled.
+    A missing or absent cell takes its site's mean over all the samples of ``measured`` (by default
+    ``cells``); a site with no value at all there stays null. ``n_filled`` counts the features that were filled.
     """
     rows = manifest.orderBy("feature_idx").collect()
     width = len(rows)
-    fill = site_means(cells, rows)
+    fill = site_means(cells if measured is None else measured, rows)
     long = (cells.join(F.broadcast(manifest), "ilmn_id")
             .select("sample_title", "label", F.col("feature_idx").alias("idx"), F.col("beta").alias("value")))
     samples = cells.select("sample_title", "label", F.lit(None).cast("int").alias("idx"), F.lit(None).cast("double").alias("value"))
@@ -54,7 +54,10 @@ def design_matrix(cells: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def fit_scaler(train: DataFrame, width: int) -> tuple[list[float], list[float]]:
-    """Per-feature mean and population sd over the training rows (a zero or undefined sd gives 1)."""
+    """Per-feature mean and population sd over the training rows (a zero or undefined sd gives 1).
+
+    Equal values of which some were filled with their mean can differ in the last bits; they count as equal.
+    """
     exploded = train.select(F.posexplode("features").alias("idx", "x"))
     stats = {r["idx"]: (r["m"], r["sd"]) for r in exploded.groupBy("idx")
              .agg(F.avg("x").alias("m"), F.stddev_pop("x").alias("sd")).collect()}
@@ -62,7 +65,7 @@ def fit_scaler(train: DataFrame, width: int) -> tuple[list[float], list[float]]:
     for i in range(width):
         m, sd = stats.get(i, (None, None))
         means.append(0.0 if m is None else float(m))
-        sds.append(1.0 if sd is None or sd == 0 else float(sd))
+        sds.append(1.0 if sd is None or sd <= 1e-12 * abs(m) else float(sd))
     return means, sds
 
 

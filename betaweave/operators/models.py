@@ -113,6 +113,25 @@ class LinearClassifier:
         p = sigmoid(F.col("margin"))
         return m.select("sample_title", "label", p.alias("probability"), (p > 0.5).cast("int").alias("prediction"))
 
+    def score_cells(self, cells: DataFrame) -> DataFrame:
+        """(sample_title, n_missing, probability) of every sample with a row in ``sample_title, ilmn_id, beta``.
+
+        A feature is the mean of the sample's betas at its site; without any it is missing and counts as 0 after scaling.
+        Cells are summed where they lie, so a sample measured thousands of times is no burden on one task.
+        """
+        self._require_fitted()
+        parameters = list(zip(self.manifest, self.weights, self.means, self.sds))
+        # One row per feature of the model.
+        sites = F.broadcast(cells.sparkSession.createDataFrame(parameters, "ilmn_id string, weight double, centre double, sd double"))
+        found = cells.select("sample_title", "ilmn_id", "beta").join(sites, "ilmn_id", "left")
+        site = F.when(F.col("weight").isNotNull(), F.col("ilmn_id"))
+        features = found.groupBy("sample_title", site.alias("site")).agg(
+            F.avg("beta").alias("x"), *[F.first(name).alias(name) for name in ("weight", "centre", "sd")])
+        part = (F.col("x") - F.col("centre")) / F.col("sd") * F.col("weight")
+        margin = F.coalesce(F.sum(part), F.lit(0.0)) + F.lit(self.intercept)
+        return features.groupBy("sample_title").agg(
+            (F.lit(len(self.manifest)) - F.count(part)).cast("int").alias("n_missing"), sigmoid(margin).alias("probability"))
+
     def to_json(self) -> str:
         self._require_fitted()
         return json.dumps({"name": self.name, "weights": self.weights, "intercept": self.intercept,

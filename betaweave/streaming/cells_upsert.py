@@ -45,8 +45,11 @@ def latest_calls_stream(stream: DataFrame) -> DataFrame:
 def _upsert(table_dir: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         name = f"epoch={epoch_id:012d}"
-        batch.write.mode("overwrite").parquet(os.path.join(table_dir, "updates", name))
-        bad = batch.withColumn("reason", beta_problem(F.col("raw_beta"))).filter(F.col("reason").isNotNull())
+        updates = os.path.join(table_dir, "updates", name)
+        batch.write.mode("overwrite").parquet(updates)
+        # Read back, as the batch itself would be computed again.
+        written = batch.sparkSession.read.schema(batch.schema).parquet(updates)
+        bad = written.withColumn("reason", beta_problem(F.col("raw_beta"))).filter(F.col("reason").isNotNull())
         bad.write.mode("overwrite").parquet(os.path.join(table_dir, "quarantine", name))
     return write
 
