@@ -42,8 +42,8 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filtered_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which pages a crawl may keep, by hand-made rules and by the reputation of their hosts."""
-    return url_reputation.filter_urls(read_any(spark, tables_dir, "pages"), URL_RULES)
+    """Which pages a crawl may keep, by hand-made rules and by how readable the other pages of their hosts are."""
+    return url_reputation.filter_urls(read_any(spark, tables_dir, "pages"), URL_RULES, good=url_reputation.readable(F.col("html")))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

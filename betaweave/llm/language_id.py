@@ -41,13 +41,16 @@ def learn_dictionaries(labelled: DataFrame, sample: Sample = Sample()) -> Dictio
     """Collect each language's dictionary from ``text`` and ``lang``; rows with a null in either are left out.
 
     The sample is fixed by a hash of the text, and so is the place of the excerpt. Only the excerpts,
-    at most ``documents * chars`` characters a language, come to the driver.
+    at most ``documents * chars`` characters a language, come to the driver. Excerpts are first chosen within
+    ranges of the hash, so no task gathers a language's excerpts from all others.
     """
     place = f"1 + pmod(xxhash64(text, 1), greatest(char_length(text) - {sample.chars}, 0) + 1)"
     excerpts = labelled.filter("text IS NOT NULL AND lang IS NOT NULL").select(
         "lang", F.expr("xxhash64(text)").alias("order"), F.expr(f"lower(substring(text, int({place}), {sample.chars}))").alias("excerpt"))
-    chosen = excerpts.withColumn("n", F.expr("row_number() OVER (PARTITION BY lang ORDER BY order, excerpt)")).filter(
-        F.col("n") <= sample.documents)
+    chosen = excerpts.withColumn("range", F.shiftright("order", 64 - 8))
+    for group in ("lang, range", "lang"):
+        place = F.expr(f"row_number() OVER (PARTITION BY {group} ORDER BY order, excerpt)")
+        chosen = chosen.withColumn("n", place).filter(F.col("n") <= sample.documents)
     rows = chosen.groupBy("lang").agg(F.array_join(F.array_sort(F.collect_list("excerpt")), "\n").alias("content")).collect()
     rows.sort(key=lambda row: row["lang"])
     return Dictionaries(tuple(r["lang"] for r in rows), tuple(r["content"].encode() for r in rows))

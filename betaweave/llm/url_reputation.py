@@ -50,6 +50,16 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(url, pattern, 2)
 
 
+def readable(html: Column, most_symbols: float = 0.1) -> Column:
+    """Outcome of a page by its contents: false where over ``most_symbols`` of the visible words come with runs of symbols.
+
+    Scripts, styles, comments and tags aren't visible. Null for a page without words.
+    """
+    visible = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>", " ")
+    words, runs = F.regexp_count(visible, F.lit(r"\S+")), F.regexp_count(visible, F.lit(r"([#$%*]|&amp;)\1\1"))
+    return F.when(words > 0, runs <= words * most_symbols)
+
+
 def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     """The longest rule that fits, as a struct of ``name`` and ``verdict``; null if none does."""
     ordered = sorted(rules, key=lambda rule: (-len(rule.name), rule.name))
@@ -104,17 +114,18 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
         F.sqrt(a * b / ((a + b) * (a + b) * (a + b + 1))).alias("deviation"))
 
 
-def filter_urls(pages: DataFrame, rules: list[Rule], reputation: Reputation = Reputation()) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: list[Rule], reputation: Reputation = Reputation(), good: Column | None = None) -> DataFrame:
     """Allow or block every page.
 
-    A page that a rule fits gets the rule's verdict, and that verdict is also its label when hosts are
-    rated. Returns ``page_id, host, path, rule, verdict, mean, upper``, a row for each row of
+    A page that a rule fits gets the rule's verdict. Hosts are rated by ``good``, a true, false or null outcome of
+    each of ``pages``; where it is null or not given, the verdict of the page's rule is its outcome. Returns ``page_id, host, path, rule, verdict, mean, upper``, a row for each row of
     ``pages``; the last two rate the host. Pages without a host share the empty host's rating.
     """
     host, path = host_and_path(F.col("url"))
-    parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
+    outcome = F.lit(None).cast("boolean") if good is None else good
+    parsed = pages.select("page_id", host.alias("host"), path.alias("path"), outcome.alias("good"))
     parsed = parsed.withColumn("matched", matching_rule(F.col("host"), F.col("path"), rules))
-    rated = host_reputation(parsed.select("host", (F.col("matched.verdict") == "allow").alias("good")))
+    rated = host_reputation(parsed.select("host", F.coalesce("good", F.col("matched.verdict") == "allow").alias("good")))
     upper = F.least(F.lit(1.0), F.col("mean") + reputation.deviations * F.col("deviation"))
     rated = written(rated.select("host", "mean", upper.alias("upper")), "host-reputation")
     by_host = F.when(F.col("upper") < reputation.least_good, "block").otherwise("allow")
