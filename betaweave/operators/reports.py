@@ -90,6 +90,12 @@ def score_summary(features: DataFrame) -> DataFrame:
         F.avg(f).alias("f_mean"), F.percentile(f, 0.5).alias("f_median"), F.max(f).alias("f_max"))
 
 
+def distinct_models(importance: DataFrame) -> DataFrame:
+    """How many models rate the sites, and how many sites they rate between them."""
+    rated = importance.filter(F.col("importance").isNotNull())
+    return rated.agg(F.count_distinct("model").alias("n_models"), F.count_distinct("ilmn_id").alias("n_sites"))
+
+
 def priority_biomarkers(tiers: DataFrame, fallback: int = 100) -> DataFrame:
     """All Priority rows by importance; if there are none, the ``fallback`` rows of highest importance."""
     order = [F.col("importance").desc_nulls_last(), F.col("ilmn_id").asc()]

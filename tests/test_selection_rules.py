@@ -57,6 +57,11 @@ def test_features_without_importance_are_dropped_and_stale_coordinates_ignored(s
     assert found == {("a", "3", 70, "F", 3.0, 0.1, 0.5), ("c", None, None, None, 1.0, 0.3, 0.1)}
 
 
+def test_distinct_models(spark):
+    rated = spark.createDataFrame([("a", "x", 1.0), ("a", "y", 0.0), ("b", "x", 2.0), ("c", "z", None)], "model string, ilmn_id string, importance double")
+    assert tuple(reports.distinct_models(rated).first()) == (2, 2)
+
+
 def test_score_summary(spark):
     features = spark.createDataFrame([(1.0, 10.0), (2.0, 20.0), (3.0, 60.0), (6.0, None)], "importance double, f_score double")
     assert tuple(reports.score_summary(features).first()) == (3.0, 2.5, 1.0, 6.0, 3.75, 30.0, 20.0, 60.0)
