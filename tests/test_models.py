@@ -137,3 +137,18 @@ def test_svm_probabilities_come_from_unseen_margins(spark):
     # Random labels can be separated in 100 dimensions, yet unseen samples show that margins mean little.
     assert all((r.margin > 0) == (r.label == 1) for r in scores)
     assert max(abs(r.probability - 0.5) for r in scores) < 0.45
+
+
+def test_principal_components_of_a_wide_design(spark):
+    rng = np.random.default_rng(0)
+    label = np.arange(700) % 2
+    x = rng.normal(size=(700, 1000)) + 0.8 * label[:, None]
+    rows = [(f"s{i:03d}", int(label[i]), x[i].tolist()) for i in range(len(x))]
+    design = spark.createDataFrame(rows, DESIGN).repartition(4)
+    found = md.pca_projection(design).orderBy("sample_title").collect()
+    scaled = (x - x.mean(0)) / x.std(0)
+    _, lengths, axes = np.linalg.svd(scaled, full_matrices=False)
+    for j in (0, 1):
+        axis = axes[j] * np.sign(axes[j][np.abs(axes[j]).argmax()])
+        assert [r[f"pc{j + 1}"] for r in found] == pytest.approx(scaled @ axis, abs=1e-6)
+        assert found[0][f"ratio{j + 1}"] == pytest.approx(lengths[j] ** 2 / (lengths**2).sum())
