@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from betaweave.operators import cells, design, selection, stats
+from pyspark.sql import functions as F
+
+from betaweave.operators import calls, cells, design, selection, stats
 
 
 def test_constant_site_has_no_score_and_ranks_last(spark):
@@ -26,3 +28,13 @@ def test_sample_without_selected_cells_keeps_its_row(spark):
     manifest = spark.createDataFrame([(0, "cg1")], "feature_idx int, ilmn_id string")
     found = {r.sample_title: (r.features, r.n_filled) for r in design.design_matrix(table, manifest).collect()}
     assert found["a"] == ([0.2], 0) and found["c"][1] == 1 and abs(found["c"][0][0] - 0.3) < 1e-12
+
+
+def test_no_task_sorts_more_calls_than_its_share(spark, monkeypatch):
+    monkeypatch.setattr(calls, "CALLS_PER_TASK", 100, raising=False)
+    rows = [(f"s{i % 9}", f"cg{i // 9}", 0.5, f"slot{i % 9}", i % 9) for i in range(4500)]
+    delivered = spark.createDataFrame(rows, "sample_title string, ilmn_id string, beta double, sentrix string, at int") \
+        .select("*", F.timestamp_seconds("at").alias("scanned_at"))
+    sites = spark.createDataFrame([(f"cg{i}", "1") for i in range(500)], "ilmn_id string, chr string")
+    found = cells.autosomal_current_calls(delivered, sites).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in found) == 4500 and len(found) > 35 and max(r["count"] for r in found) < 300
