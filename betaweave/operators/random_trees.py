@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 _OPEN, _LEAF = -1, -2
 
+# Drawn splits that one task counts at a time; each takes some 100 bytes.
+SPLITS_AT_ONCE = 4_000_000
+
 
 @dataclass
 class Tree:
@@ -90,6 +93,20 @@ def _count(trees: list[Tree], low: np.ndarray, high: np.ndarray, tries: int, see
     return count
 
 
+def _portions(trees: list[Tree], tries: int) -> Iterator[list[Tree]]:
+    """The trees in groups with at most ``SPLITS_AT_ONCE`` drawn splits, or of one tree."""
+    portion, splits = [], 0
+    for tree in trees:
+        drawn = tries * int((tree.site == _OPEN).sum())
+        if portion and splits + drawn > SPLITS_AT_ONCE:
+            yield portion
+            portion, splits = [], 0
+        portion.append(tree)
+        splits += drawn
+    if portion:
+        yield portion
+
+
 def _gini(n0: np.ndarray, n1: np.ndarray) -> np.ndarray:
     """Gini impurity times the number of samples."""
     return 2 * n0 * n1 / np.maximum(n0 + n1, 1)
@@ -118,7 +135,7 @@ def grow_trees(design: DataFrame, n_trees: int, max_levels: int = 40, seed: int
 
     Each open node gets as many draws as the square root of the number of sites; if none parts its samples it is drawn
     for again in the next pass. Returns the trees and the importance of each site: the impurity that its splits remove,
-    as a share of each tree's total, averaged over trees. ``trees_at_once`` bounds what a task counts.
+    as a share of each tree's total, averaged over trees. ``trees_at_once`` and ``SPLITS_AT_ONCE`` bound what a task counts.
     """
     design = design.select("label", "features").filter("label IS NOT NULL")
     ranges = design.select(F.posexplode("features").alias("site", "value")).groupBy("site").agg(F.min("value"), F.max("value")).orderBy("site").collect()
@@ -131,15 +148,16 @@ def grow_trees(design: DataFrame, n_trees: int, max_levels: int = 40, seed: int
             growing = [tree for tree in trees if (tree.site == _OPEN).any()]
             if not growing:
                 break
-            counts = design.mapInArrow(_count(growing, low, high, tries, seed), "tree int, counts binary")
-            for row in counts.groupBy("tree").applyInArrow(_choose(tries), "tree int, chosen array<int>, gain array<double>").collect():
-                tree, chosen = trees[row["tree"] - first], np.array(row["chosen"])
-                nodes, sites, points = tree.draw(low, high, tries, seed)
-                split = np.flatnonzero(chosen >= 0)
-                tree.site[nodes[chosen == _LEAF]] = _LEAF
-                np.add.at(gains[row["tree"] - first], sites[split, chosen[split]], np.array(row["gain"])[split])
-                tree.split(nodes[split], sites[split, chosen[split]], points[split, chosen[split]])
-                tree.passes += 1
+            for portion in _portions(growing, tries):
+                counts = design.mapInArrow(_count(portion, low, high, tries, seed), "tree int, counts binary")
+                for row in counts.groupBy("tree").applyInArrow(_choose(tries), "tree int, chosen array<int>, gain array<double>").collect():
+                    tree, chosen = trees[row["tree"] - first], np.array(row["chosen"])
+                    nodes, sites, points = tree.draw(low, high, tries, seed)
+                    split = np.flatnonzero(chosen >= 0)
+                    tree.site[nodes[chosen == _LEAF]] = _LEAF
+                    np.add.at(gains[row["tree"] - first], sites[split, chosen[split]], np.array(row["gain"])[split])
+                    tree.split(nodes[split], sites[split, chosen[split]], points[split, chosen[split]])
+                    tree.passes += 1
         importance += (gains / np.maximum(gains.sum(1, keepdims=True), 1e-300)).sum(0)
         done += trees
     return done, importance / max(n_trees, 1)

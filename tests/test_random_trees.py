@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from betaweave.operators import random_trees
 from betaweave.operators.random_trees import grow_trees
 
 
@@ -53,3 +54,19 @@ def test_samples_of_one_class_and_none(spark, samples):
     trees, importance = grow_trees(design(spark, (x, label * 0), 2), 3)
     assert importance.sum() == 0 and all(len(tree.site) == 1 for tree in trees)
     assert grow_trees(spark.createDataFrame([], "label int, features array<double>"), 3)[0] == []
+
+
+def test_a_task_counts_a_bounded_number_of_splits(spark, samples, monkeypatch):
+    whole = grow_trees(design(spark, samples, 2), 12)
+    counted, count = [], random_trees._count
+
+    def watched(trees, low, high, tries, seed):
+        counted.append((len(trees), tries * sum(int((tree.site == -1).sum()) for tree in trees)))
+        return count(trees, low, high, tries, seed)
+
+    monkeypatch.setattr(random_trees, "_count", watched)
+    monkeypatch.setattr(random_trees, "SPLITS_AT_ONCE", 40, raising=False)
+    parts = grow_trees(design(spark, samples, 2), 12)
+    assert all(trees == 1 or splits <= 40 for trees, splits in counted)
+    assert all((a.site == b.site).all() and (a.point == b.point).all() for a, b in zip(whole[0], parts[0]))
+    assert whole[1] == pytest.approx(parts[1])
