@@ -271,7 +271,7 @@ def test_alignment_kernels_equal_brute_force(scheme, pointer_cells, monkeypatch)
     import betaweave.functions.align_kernel as kernel
 
     if pointer_cells is not None:
-        # No pointer budget: global alignments use row checkpoints, local ones carry start cells.
+        # No pointer budget: global alignments use row checkpoints.
         monkeypatch.setattr(kernel, "FULL_POINTER_CELLS", pointer_cells)
     rng = random.Random(7)
     for _ in range(120):
@@ -284,3 +284,38 @@ def test_alignment_kernels_equal_brute_force(scheme, pointer_cells, monkeypatch)
         assert lscore == pytest.approx(_gotoh_brute(a, b, *scheme, True))
         if lscore > 0:
             assert global_align(a[ba:ea], b[bb:eb], *scheme)[0] == pytest.approx(lscore)
+
+
+def test_local_alignment_keeps_no_byte_per_cell():
+    import tracemalloc
+
+    # Made-up sequences; the second is the first with a letter in seven left out.
+    a = "".join(random.Random(3).choices("ACGT", k=5000))
+    b = "".join(letter for i, letter in enumerate(a) if i % 7)
+    tracemalloc.start()
+    score, begin_a, end_a, begin_b, end_b = local_align(a, b, 2, -1, -0.5, -0.1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < len(a) * len(b) / 1.5
+    assert global_align(a[begin_a:end_a], b[begin_b:end_b], 2, -1, -0.5, -0.1)[0] == pytest.approx(score)
+
+
+def test_local_traceback_crosses_tiles(monkeypatch):
+    import betaweave.functions.align_kernel as kernel
+
+    rng = random.Random(5)
+    fill = kernel._LocalPointers.fill
+
+    def small_tiles(self):
+        self.height, self.width = 7, 5
+        self.columns = kernel.np.zeros((3, len(self.a) + 1, len(self.ramp.b) // 5 + 1), dtype=self.columns.dtype)
+        self.columns[2, :, 0] = self.neg
+        return fill(self)
+
+    for _ in range(50):
+        a = "".join(rng.choices("ACGT", k=60))
+        b = "".join(letter for letter in a if rng.random() > 0.2) + "ACCA"
+        with monkeypatch.context() as patch:
+            whole = local_align(a, b, 2, -1, -0.5, -0.1)
+            patch.setattr(kernel._LocalPointers, "fill", small_tiles)
+            assert local_align(a, b, 2, -1, -0.5, -0.1) == whole
