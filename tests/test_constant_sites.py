@@ -38,3 +38,18 @@ def test_no_task_sorts_more_calls_than_its_share(spark, monkeypatch):
     sites = spark.createDataFrame([(f"cg{i}", "1") for i in range(500)], "ilmn_id string, chr string")
     found = cells.autosomal_current_calls(delivered, sites).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in found) == 4500 and len(found) > 35 and max(r["count"] for r in found) < 300
+
+
+def test_current_calls_of_the_study_are_found_without_sorting(spark, capsys):
+    """The latest scan of a slot counts, also when it names another sample or has no label."""
+    rows = [("a", "cg1", 0.2, "x", 1), ("b", "cg1", 0.6, "x", 2), ("b", "cg1", 0.6, "x", 2), ("b", "cg1", 0.8, "y", 1),
+            ("a", "cg1", 0.3, "z", 1), ("other", "cg1", 0.9, "z", 2), ("a", "cg2", 0.4, "x", 1), ("a", "cg2", None, "x", 2)]
+    delivered = spark.createDataFrame(rows, "sample_title string, ilmn_id string, beta double, sentrix string, at int") \
+        .select("*", F.timestamp_seconds("at").alias("scanned_at"))
+    samples = spark.createDataFrame([("a", 0), ("b", 1), ("other", None)], "sample_title string, label int")
+    sites = spark.createDataFrame([("cg1", "1"), ("cg2", "2")], "ilmn_id string, chr string")
+    found = cells.labelled_cells(delivered, samples, sites)
+    assert sorted((r.sample_title, r.ilmn_id, r.label, r.beta) for r in found.collect()) == [("a", "cg2", 0, None), ("b", "cg1", 1, 0.7)]
+    capsys.readouterr()
+    found.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
