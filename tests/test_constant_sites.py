@@ -40,6 +40,12 @@ def test_no_task_sorts_more_calls_than_its_share(spark, monkeypatch):
     assert sum(r["count"] for r in found) == 4500 and len(found) > 35 and max(r["count"] for r in found) < 300
 
 
+def test_tasks_hold_no_more_calls_when_there_are_ten_times_as_many(spark):
+    delivered = spark.createDataFrame([("cg1",)], "ilmn_id string")
+    for rows in (8_000_000, 80_000_000):
+        assert rows / calls.spread_calls(delivered, "ilmn_id", rows=rows).rdd.getNumPartitions() <= 500_000
+
+
 def test_current_calls_of_the_study_are_found_without_sorting(spark, capsys):
     """The latest scan of a slot counts, also when it names another sample or has no label."""
     rows = [("a", "cg1", 0.2, "x", 1), ("b", "cg1", 0.6, "x", 2), ("b", "cg1", 0.6, "x", 2), ("b", "cg1", 0.8, "y", 1),
