@@ -228,6 +228,18 @@ def test_dot_plot_of_a_repetitive_sequence(spark):
     assert sorted(found) == sorted(_brute_dots(seqs["A"], seqs["B"], 5, 3))
 
 
+def test_dot_plot_of_long_runs_is_made_from_short_blocks(spark):
+    """Spark holds all cells that come from one row, so a row must not stand for thousands of positions."""
+    seqs = {"A": "A" * 200 + "C", "B": "A" * 130}
+    places = spark.createDataFrame([(1, "A", i) for i in range(200)], "pair_id bigint, key string, i int")
+    blocks = [r["is"] for r in dotplot.position_blocks(places, "i", "is").collect()]
+    assert max(map(len, blocks)) <= 64 and sorted(i for block in blocks for i in block) == list(range(200))
+    cat = spark.createDataFrame([(k, k, v, False) for k, v in seqs.items()], CATALOG)
+    pairs = spark.createDataFrame([(1, "A", "B")], "pair_id bigint, seq_id_a string, seq_id_b string")
+    found = [tuple(r) for r in dotplot.dot_plot_matches(pairs, cat).select("i", "j", "matches").collect()]
+    assert sorted(found) == sorted(_brute_dots(seqs["A"], seqs["B"], 1, 1))
+
+
 def test_checkpointed_traceback_equals_full_pointers(monkeypatch):
     import betaweave.functions.align_kernel as kernel
 
